@@ -81,3 +81,46 @@ def lcs_lengths(left: pd.Series, right: pd.Series) -> pd.Series:
         rows = order[start:start + _CHUNK]
         out[rows] = _lcs_block(list(pat[rows]), list(txt[rows]))
     return pd.Series(out)
+
+
+def _round_ratio(common, total):
+    """200*common/total rounded half to even; 0 where total is 0.
+
+    Exact in doubles for string lengths: a true half is representable and
+    every other quotient of small integers is far from one.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = np.round(200.0 * common / total)
+    return np.where(total > 0, r, 0.0).astype(np.int32)
+
+
+def token_set_scores(common: pd.Series, tail_a: pd.Series, tail_b: pd.Series,
+                     empty: pd.Series) -> pd.Series:
+    """Token-set scores from the set terms of each pair.
+
+    ``common`` is the length of t0 (the sorted shared words joined by spaces),
+    ``tail_a``/``tail_b`` the sorted words only one side has, joined; t1 and
+    t2 are t0 followed by a tail. t0 is a prefix of both, so
+    LCS(t1, t2) = |shared prefix| + LCS(tail_a, tail_b), and the LCS runs only
+    where the length bound of r(t1, t2) beats the other two ratios.
+    """
+    t0 = common.to_numpy(dtype=np.int64)
+    ta = tail_a.fillna("")
+    tb = tail_b.fillna("")
+    la = ta.str.len().to_numpy(dtype=np.int64)
+    lb = tb.str.len().to_numpy(dtype=np.int64)
+    has0 = t0 > 0
+    l1 = t0 + la + (has0 & (la > 0))
+    l2 = t0 + lb + (has0 & (lb > 0))
+    prefix = t0 + (has0 & (la > 0) & (lb > 0))
+    fast = np.maximum(_round_ratio(t0, t0 + l1), _round_ratio(t0, t0 + l2))
+    bound = _round_ratio(prefix + np.minimum(la, lb), l1 + l2)
+    need = (la > 0) & (lb > 0) & (bound > fast)
+    tail_lcs = np.zeros(len(t0), dtype=np.int64)
+    rows = np.flatnonzero(need)
+    if len(rows):
+        tail_lcs[rows] = lcs_lengths(ta.iloc[rows].reset_index(drop=True),
+                                     tb.iloc[rows].reset_index(drop=True)).to_numpy()
+    r12 = _round_ratio(prefix + tail_lcs, l1 + l2)
+    score = np.where(empty.to_numpy(dtype=bool), 0, np.maximum(fast, r12))
+    return pd.Series(score.astype(np.int32))

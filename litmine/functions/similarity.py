@@ -1,4 +1,4 @@
-"""Token-set similarity of two strings, 0 to 100, as Spark column expressions.
+"""Token-set similarity of two strings, 0 to 100, as a Spark column.
 
 score(x, y): delete code points 128-255, turn every character that is not a
 Unicode letter, digit or '_' into a space, lower-case, and split into word
@@ -7,16 +7,15 @@ sorted A-B, t2 = t0 then sorted B-A (single spaces), the score is the best of
 r(t0,t1), r(t0,t2), r(t1,t2), where r(a,b) = 200*LCS(a,b)/(|a|+|b|) rounded
 half to even.
 
-t0 is a prefix of t1 and t2, so the first two ratios need only lengths, and
-LCS(t1,t2) is |common prefix| + LCS of the two tails. Only that tail LCS
-needs real work; it runs in a vectorised pandas UDF, and only for pairs that
-lossless length and edit-distance bounds cannot settle.
+The word sets and their intersection and differences are built in the JVM;
+the ratio arithmetic and the one LCS that needs real work run in a
+vectorised pandas UDF on Arrow batches.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +26,9 @@ cloudpickle.register_pickle_by_value(_lcs)
 
 DEFAULT_THRESHOLD = 80
 
+_scores = F.pandas_udf(_lcs.token_set_scores, T.IntegerType())
+lcs_length = F.pandas_udf(_lcs.lcs_lengths, T.IntegerType())
+
 
 def word_set(text: Column) -> Column:
     """Sorted distinct normalised words of ``text``; [] for null."""
@@ -39,116 +41,15 @@ def word_set(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def round_ratio(common: Column, total: Column) -> Column:
-    """200*common/total rounded half to even; 0 when total is 0.
-
-    Exact in doubles for string lengths: a true half (57.5) is representable,
-    and any other quotient of small integers lies at least 1/(2*total) away
-    from the nearest half.
-    """
-    return F.coalesce(F.bround(F.try_divide(F.lit(200.0) * common, total), 0),
-                      F.lit(0.0)).cast("int")
-
-
-# tail LCS of each pair, computed on Arrow batches
-# tail LCS of each pair, computed on Arrow batches. Marked non-deterministic so
-# that filters on the score stay above it instead of inlining the whole score
-# expression into one oversized predicate.
-lcs_length = F.pandas_udf(_lcs.lcs_lengths, T.IntegerType()).asNondeterministic()
-
-
-def with_set_parts(pairs: DataFrame, a_words: str, b_words: str) -> DataFrame:
-    """Add the length terms of the three ratios for word-set columns.
-
-    Each step is its own projection so that every term is computed once.
-    """
-    a, b = F.col(a_words), F.col(b_words)
-    c = F.col
-    step1 = pairs.select(
-        "*",
-        F.length(F.array_join(F.array_intersect(a, b), " ")).alias("_t0"),
-        F.array_join(F.array_except(a, b), " ").alias("_tail_a"),
-        F.array_join(F.array_except(b, a), " ").alias("_tail_b"),
-        ((F.size(a) == 0) | (F.size(b) == 0)).alias("_empty"))
-    step2 = step1.select(
-        "*", F.length("_tail_a").alias("_la"), F.length("_tail_b").alias("_lb"),
-        (c("_t0") > 0).alias("_has_t0"))
-    step3 = step2.select(
-        "*",
-        (c("_t0") + c("_la") + (c("_has_t0") & (c("_la") > 0)).cast("int")).alias("_l1"),
-        (c("_t0") + c("_lb") + (c("_has_t0") & (c("_lb") > 0)).cast("int")).alias("_l2"),
-        (c("_t0") + (c("_has_t0") & (c("_la") > 0) & (c("_lb") > 0)).cast("int"))
-        .alias("_prefix"))
-    return step3.select(
-        "*",
-        F.greatest(round_ratio(c("_t0"), c("_t0") + c("_l1")),
-                   round_ratio(c("_t0"), c("_t0") + c("_l2"))).alias("_fast"))
-
-
-def _tails_meet(tail_lcs_bound: Column, threshold: int) -> Column:
-    """Could r(t1,t2) reach ``threshold`` with a tail LCS of at most the bound?
-
-    round(x) >= th implies x >= th - 0.5, i.e. 400*L >= (2*th - 1)*T.
-    """
-    total = F.col("_l1") + F.col("_l2")
-    return (F.lit(400) * (F.col("_prefix") + tail_lcs_bound)
-            >= F.lit(2 * threshold - 1) * total)
-
-
-def tail_lcs_upper_bound() -> Column:
-    """Upper bound of LCS(tail_a, tail_b) from native edit distance.
-
-    An indel-only alignment costs |a|+|b|-2*LCS and is never cheaper than the
-    edit distance, so LCS <= (|a|+|b|-levenshtein)/2, and LCS <= min(|a|,|b|).
-    """
-    shorter = F.least("_la", "_lb")
-    lev = F.levenshtein("_tail_a", "_tail_b")
-    return F.least(shorter, F.floor((F.col("_la") + F.col("_lb") - lev) / 2))
-
-
-def _final_score(tail_lcs: Column) -> Column:
-    r12 = round_ratio(F.col("_prefix") + tail_lcs, F.col("_l1") + F.col("_l2"))
-    return F.when(F.col("_empty"), F.lit(0)).otherwise(
-        F.greatest(F.col("_fast"), r12)).cast("int")
-
-
-def scored(pairs: DataFrame, a_words: str, b_words: str,
-           score_col: str = "score") -> DataFrame:
-    """Exact score for every pair; the tail LCS runs only where it can win."""
-    parts = with_set_parts(pairs, a_words, b_words)
-    shorter = F.least("_la", "_lb")
-    ub = round_ratio(F.col("_prefix") + shorter, F.col("_l1") + F.col("_l2"))
-    need = (~F.col("_empty")) & (shorter > 0) & (ub > F.col("_fast"))
-    parts = parts.withColumn("_need", need)
-    lcs = lcs_length(F.when(F.col("_need"), F.col("_tail_a")).otherwise(F.lit("")),
-                     F.when(F.col("_need"), F.col("_tail_b")).otherwise(F.lit("")))
-    out = parts.withColumn(score_col, _final_score(lcs))
-    return out.drop(*[c for c in out.columns if c.startswith("_")])
-
-
-def matching(pairs: DataFrame, a_words: str, b_words: str,
-             threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Pairs whose score is at least ``threshold``, in one pass.
-
-    Pairs settled by the length-only ratios pass without LCS; the others must
-    first survive two lossless bounds (length, then native edit distance),
-    and only those survivors send their tails to the LCS kernel; every other
-    row sends two empty strings.
-    """
-    parts = with_set_parts(pairs, a_words, b_words)
-    open_ = ((~F.col("_empty")) & (F.col("_fast") < threshold)
-             & (F.col("_la") > 0) & (F.col("_lb") > 0)
-             & _tails_meet(F.least("_la", "_lb"), threshold))
-    parts = parts.withColumn("_need", open_ & _tails_meet(tail_lcs_upper_bound(), threshold))
-    lcs = lcs_length(F.when(F.col("_need"), F.col("_tail_a")).otherwise(F.lit("")),
-                     F.when(F.col("_need"), F.col("_tail_b")).otherwise(F.lit("")))
-    keep = (~F.col("_empty")) & ((F.col("_fast") >= threshold)
-                                 | (F.col("_need") & (_final_score(lcs) >= threshold)))
-    return parts.where(keep).select(*pairs.columns)
+def token_set_score(a_words: Column, b_words: Column) -> Column:
+    """Score of two word-set columns (as made by ``word_set``)."""
+    common = F.length(F.array_join(F.array_intersect(a_words, b_words), " "))
+    tail_a = F.array_join(F.array_except(a_words, b_words), " ")
+    tail_b = F.array_join(F.array_except(b_words, a_words), " ")
+    empty = (F.size(a_words) == 0) | (F.size(b_words) == 0)
+    return _scores(common, tail_a, tail_b, empty)
 
 
-def score_expr_pairs(pairs: DataFrame, x: str, y: str, score_col: str = "score") -> DataFrame:
-    """Convenience: score raw string columns ``x`` and ``y``."""
-    with_sets = (pairs.withColumn("_wx", word_set(F.col(x)))
-                 .withColumn("_wy", word_set(F.col(y))))
-    return scored(with_sets, "_wx", "_wy", score_col).drop("_wx", "_wy")
+def similarity(x: Column, y: Column) -> Column:
+    """Score of two raw string columns."""
+    return token_set_score(word_set(x), word_set(y))

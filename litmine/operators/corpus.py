@@ -11,26 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litmine.functions.text import is_stop_word, only_digits, tokens
-from litmine.operators.common import empty_strings, lookup
+from litmine.operators.common import lookup
 
 NOUN_LIKE_TAGS = ("NN", "NNS", "FW", "SYM", "CD")
 FIELDS = ("title", "abstract")
 
 
-def tokenize(papers: DataFrame) -> DataFrame:
-    """(paper_id, field, pos, token) for the word tokens of title and abstract."""
-    per_field = papers.select(
-        "paper_id",
-        F.inline(F.array(*[
-            F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks"))
-            for f in FIELDS])))
+def tokenize(papers: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """(paper_id, field, pos, token) for the word tokens of title and abstract.
+
+    With ``keep_empty`` every paper also yields one marker row (field null,
+    token null) that passes all later filters, so per-paper outputs keep
+    papers that end up with no words without joining back to the papers.
+    """
+    parts = [F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("toks")) for f in FIELDS]
+    if keep_empty:
+        parts.append(F.struct(F.lit(None).cast("string").alias("field"),
+                              F.array(F.lit(None).cast("string")).alias("toks")))
+    per_field = papers.select("paper_id", F.inline(F.array(*parts)))
     return (per_field
             .select("paper_id", "field", F.posexplode("toks").alias("p", "token"))
             .select("paper_id", "field", (F.col("p") + 1).cast("int").alias("pos"), "token"))
 
 
 def remove_stop_words(token_rows: DataFrame) -> DataFrame:
-    return token_rows.where(~is_stop_word(F.col("token")))
+    return token_rows.where(F.col("token").isNull() | ~is_stop_word(F.col("token")))
 
 
 def lemmatize(token_rows: DataFrame, word_lexicon: DataFrame) -> DataFrame:
@@ -61,11 +66,13 @@ def tag(lemma_rows: DataFrame, word_lexicon: DataFrame) -> DataFrame:
 
 
 def filter_by_pos(tagged: DataFrame, keep=NOUN_LIKE_TAGS) -> DataFrame:
-    return tagged.where(F.col("tag").isin(list(keep))).select("paper_id", "field", "pos", "lemma")
+    marker = F.col("field").isNull()
+    return (tagged.where(marker | F.col("tag").isin(list(keep)))
+            .select("paper_id", "field", "pos", "lemma"))
 
 
-def lemma_rows(papers: DataFrame, word_lexicon: DataFrame) -> DataFrame:
-    return lemmatize(remove_stop_words(tokenize(papers)), word_lexicon)
+def lemma_rows(papers: DataFrame, word_lexicon: DataFrame, keep_empty: bool = False) -> DataFrame:
+    return lemmatize(remove_stop_words(tokenize(papers, keep_empty)), word_lexicon)
 
 
 def noun_rows(papers: DataFrame, word_lexicon: DataFrame) -> DataFrame:
@@ -73,32 +80,28 @@ def noun_rows(papers: DataFrame, word_lexicon: DataFrame) -> DataFrame:
 
 
 def _ordered(rows: DataFrame) -> DataFrame:
-    """Per paper, its (field order, pos, lemma) entries sorted."""
-    return (rows.groupBy("paper_id")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                F.when(F.col("field") == "title", 0).otherwise(1).alias("f"),
-                F.col("pos").alias("p"), F.col("lemma").alias("w")))).alias("_e")))
+    """Per paper, its (field order, pos, lemma) entries sorted; marker rows
+    make the paper's group but add no entry."""
+    entry = F.when(F.col("field").isNotNull(), F.struct(
+        F.when(F.col("field") == "title", 0).otherwise(1).alias("f"),
+        F.col("pos").alias("p"), F.col("lemma").alias("w")))
+    return rows.groupBy("paper_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
 
 
 def clean_corpus(papers: DataFrame, word_lexicon: DataFrame) -> DataFrame:
     """Per paper, ordered title and abstract lemma arrays; empty papers kept."""
-    per = _ordered(lemma_rows(papers, word_lexicon))
+    per = _ordered(lemma_rows(papers, word_lexicon, keep_empty=True))
     pick = lambda k: F.transform(F.filter(F.col("_e"), lambda e: e["f"] == k), lambda e: e["w"])
-    arrays = per.select("paper_id", pick(0).alias("title_terms"), pick(1).alias("abstract_terms"))
-    return (papers.select("paper_id").join(arrays, "paper_id", "left")
-            .select("paper_id",
-                    F.coalesce("title_terms", empty_strings()).alias("title_terms"),
-                    F.coalesce("abstract_terms", empty_strings()).alias("abstract_terms")))
+    return per.select("paper_id", pick(0).alias("title_terms"), pick(1).alias("abstract_terms"))
 
 
 def assemble_documents(papers: DataFrame, word_lexicon: DataFrame,
                        keep=NOUN_LIKE_TAGS) -> DataFrame:
     """Per paper, its kept lemmas, title then abstract, joined by single spaces."""
-    rows = filter_by_pos(tag(lemma_rows(papers, word_lexicon), word_lexicon), keep)
-    docs = _ordered(rows).select(
+    rows = filter_by_pos(tag(lemma_rows(papers, word_lexicon, keep_empty=True), word_lexicon),
+                         keep)
+    return _ordered(rows).select(
         "paper_id", F.array_join(F.transform("_e", lambda e: e["w"]), " ").alias("doc"))
-    return (papers.select("paper_id").join(docs, "paper_id", "left")
-            .select("paper_id", F.coalesce("doc", F.lit("")).alias("doc")))
 
 
 def token_frequencies(lemmas: DataFrame) -> DataFrame:

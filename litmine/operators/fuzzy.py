@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litmine.functions.similarity import DEFAULT_THRESHOLD, matching, scored, word_set
+from litmine.functions.similarity import DEFAULT_THRESHOLD, token_set_score, word_set
 from litmine.operators.common import decimal_id
 
 
@@ -44,16 +44,17 @@ def _pairs(candidates: DataFrame, names: DataFrame) -> DataFrame:
 def score_pairs(candidates: DataFrame, curated_associations: DataFrame) -> DataFrame:
     """Every (gene, candidate, curated name of that gene) with its score."""
     pairs = _pairs(candidates, curated_names(curated_associations))
-    return scored(pairs, "_a", "_b").select(
-        "gene_id", F.col("disease").alias("candidate"), "disease_name", "score")
+    return pairs.select("gene_id", F.col("disease").alias("candidate"), "disease_name",
+                        token_set_score(F.col("_a"), F.col("_b")).alias("score"))
 
 
 def confirmed_pairs(candidates: DataFrame, curated_associations: DataFrame,
                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """(gene, candidate, first_rank, curated name) pairs scoring >= threshold."""
     pairs = _pairs(candidates, curated_names(curated_associations))
-    return matching(pairs, "_a", "_b", threshold).select(
-        "gene_id", "disease", "first_rank", "gene_key", "disease_name")
+    return (pairs.withColumn("_score", token_set_score(F.col("_a"), F.col("_b")))
+            .where(F.col("_score") >= threshold)
+            .select("gene_id", "disease", "first_rank", "gene_key", "disease_name"))
 
 
 def confirm(candidates: DataFrame, curated_associations: DataFrame,
