@@ -42,11 +42,13 @@ def extract_entities(docs: DataFrame, entity_lexicon: DataFrame) -> DataFrame:
         return F.when(n_words >= n, F.sequence(F.lit(1), n_words - (n - 1))) \
             .otherwise(F.array().cast("array<int>"))
 
-    grams = F.flatten(F.array(*[
-        F.transform(starts(n),
-                    lambda i, n=n: F.struct(i.alias("start"), F.lit(n).alias("n"),
-                                            F.array_join(F.slice(words, i, n), " ").alias("g")))
-        for n in range(1, max_words + 1)]))
+    def window_of(n):
+        # one-argument lambda: transform passes an index to two-argument ones
+        return lambda i: F.struct(i.alias("start"), F.lit(n).alias("n"),
+                                  F.array_join(F.slice(words, i, n), " ").alias("g"))
+
+    grams = F.flatten(F.array(*[F.transform(starts(n), window_of(n))
+                                for n in range(1, max_words + 1)]))
     gram_rows = (docs.select("paper_id", F.explode(grams).alias("x"))
                  .select("paper_id", "x.start", "x.n", "x.g"))
     hits = gram_rows.join(lookup(terms), gram_rows["g"] == terms["term"]).select(
