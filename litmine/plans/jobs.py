@@ -278,6 +278,12 @@ def _all_genes(spark: SparkSession, folder: str) -> LiteratureMining:
     return LiteratureMining(Tables(spark, folder))
 
 
+def _mined(spark: SparkSession, folder: str, job: str) -> LiteratureMining:
+    """All-gene mining with candidates and confirmations written once, for
+    jobs that read both lists (which would otherwise run the text twice)."""
+    return _all_genes(spark, folder).materialize(run_folder(spark, job))
+
+
 def pool_entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return _all_genes(spark, folder).pool.select(
         "gene_id", "mention_pos", "paper_id", "start", "mention")
@@ -292,15 +298,15 @@ def text_confirmed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return _all_genes(spark, folder).term_weights
+    return _mined(spark, folder, "term_weights").term_weights
 
 
 def top_terms_per_gene(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_terms(_all_genes(spark, folder).term_weights)
+    return reports.top_terms(_mined(spark, folder, "top_terms_per_gene").term_weights)
 
 
 def term_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.term_collocations(_all_genes(spark, folder).lists)
+    return reports.term_collocations(_mined(spark, folder, "term_collocations").lists)
 
 
 def disease_gene_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,8 +320,9 @@ def confirmed_pair_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_disease_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Write every linked gene's two lists as CSV files and read them back."""
-    m = _all_genes(spark, folder)
-    out = f"{run_folder(spark, 'export_disease_lists')}/lists"
+    run = run_folder(spark, "export_disease_lists")
+    m = _all_genes(spark, folder).materialize(run)
+    out = f"{run}/lists"
     kinds = F.explode(F.array(F.lit("all"), F.lit("filtered"))).alias("list_kind")
     write_disease_lists(m.lists, m.labels.select("gene_id", "gene_label", kinds), out)
     return read_disease_lists(spark, out)
@@ -335,7 +342,7 @@ def mine_gene_diseases(spark: SparkSession, folder: str) -> DataFrame:
     known = validated.where(F.col("known")).select("gene_id").distinct()
     (known.join(records.linked_genes(t.gene_links), "gene_id", "left_anti")
      .write.parquet(f"{out}/genes_without_papers"))
-    m = LiteratureMining(t, known).materialize()
+    m = LiteratureMining(t, known).materialize(out)
     m.write_outputs(out)
     return spark.read.parquet(f"{out}/rates")
 
@@ -343,13 +350,13 @@ def mine_gene_diseases(spark: SparkSession, folder: str) -> DataFrame:
 def mine_all_genes(spark: SparkSession, folder: str) -> DataFrame:
     """Mine every gene with literature links; lists and rates are written."""
     out = run_folder(spark, "mine_all_genes")
-    m = _all_genes(spark, folder).materialize()
+    m = _all_genes(spark, folder).materialize(out)
     m.write_outputs(out)
     return spark.read.parquet(f"{out}/rates")
 
 
 def overall_match_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.overall_summary(_all_genes(spark, folder).rates)
+    return reports.overall_summary(_mined(spark, folder, "overall_match_summary").rates)
 
 
 # --------------------------------------------------------------- quality

@@ -104,12 +104,18 @@ class LiteratureMining:
     def term_weights(self) -> DataFrame:
         return reports.term_weights(self.lists)
 
-    def materialize(self) -> "LiteratureMining":
-        """Checkpoint candidates and confirmations before several outputs read
-        them: lineage is cut in the shared checkpoint folder, so lost
-        executors do not replay the text stages."""
-        self.candidates = self.candidates.checkpoint()
-        self.confirmed = self.confirmed.checkpoint()
+    def materialize(self, folder: str) -> "LiteratureMining":
+        """Write candidates and confirmations once to ``folder`` (a shared run
+        folder) and read them back, before several outputs use them.
+
+        This cuts lineage the way a reliable checkpoint does, but computes the
+        text stages once: a checkpoint of an uncached plan runs it twice.
+        """
+        self.candidates.write.mode("overwrite").parquet(f"{folder}/candidates")
+        self.candidates = self.t.spark.read.parquet(f"{folder}/candidates")
+        self.__dict__.pop("confirmed", None)
+        self.confirmed.write.mode("overwrite").parquet(f"{folder}/confirmed")
+        self.confirmed = self.t.spark.read.parquet(f"{folder}/confirmed")
         for name in ("rates", "lists", "term_weights"):
             self.__dict__.pop(name, None)
         return self

@@ -33,9 +33,15 @@ def write_disease_lists(lists: DataFrame, labels: DataFrame, folder: str) -> Non
                                           F.transform(F.coalesce("_e", F.array()),
                                                       lambda e: _csv_field(e["disease"]))),
                                  "\n").alias("value")))
-    (body.repartition("gene_label", "list_kind")
+    # A fixed partition count: the cost here is one file per gene and kind,
+    # not bytes, so size-based coalescing would serialise the file writes.
+    n_parts = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (body.repartition(n_parts, "gene_label", "list_kind")
      .write.mode("overwrite").partitionBy("gene_label", "list_kind")
-     .option("partitionOverwriteMode", "dynamic").text(folder))
+     .option("partitionOverwriteMode", "dynamic")
+     # one file per gene and kind: commit each with a single rename
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .text(folder))
 
 
 def read_disease_lists(spark, folder: str) -> DataFrame:
