@@ -84,3 +84,75 @@ def read_pubmed_xml(spark: SparkSession, path: str, batch: str | None = None) ->
         mc["KeywordList"]["Keyword"].alias("keywords"),
         art["Journal"]["Title"].alias("journal"), art["Language"].alias("language"),
         art["Journal"]["JournalIssue"]["PubDate"]["Year"].alias("pub_year")))
+
+
+# Gene-to-literature link results (an eLink-style XML document): one LinkSet per
+# queried gene, its link sets by name, and the linked ids in relevance order.
+_LINK_XML = T.StructType([
+    T.StructField("IdList", T.StructType([T.StructField("Id", T.ArrayType(T.LongType()))])),
+    T.StructField("LinkSetDb", T.ArrayType(T.StructType([
+        T.StructField("LinkName", T.StringType()),
+        T.StructField("Link", T.ArrayType(T.StructType([T.StructField("Id", T.LongType())])))]))),
+])
+
+
+def read_link_xml(spark: SparkSession, path: str, fetched_at) -> DataFrame:
+    """Gene-paper links from link-result XML, one row per linked id.
+
+    ``link_rank`` is the 1-based position of the id in its link set, the
+    relevance order of the service; ``fetched_at`` stamps the whole fetch.
+    """
+    raw = (spark.read.format("xml").option("rowTag", "LinkSet").schema(_LINK_XML).load(path))
+    sets = raw.select(F.try_element_at(F.col("IdList.Id"), F.lit(1)).alias("gene_id"),
+                      F.explode("LinkSetDb").alias("db"))
+    links = sets.select("gene_id", F.col("db.LinkName").alias("link_name"),
+                        F.posexplode("db.Link").alias("p", "link"))
+    return links.select("gene_id", F.col("link.Id").alias("paper_id"),
+                        (F.col("p") + 1).cast("int").alias("link_rank"), "link_name",
+                        F.lit(fetched_at).cast("timestamp_ntz").alias("fetched_at"))
+
+
+def _commentary(inner=None) -> T.StructType:
+    fields = [T.StructField("Gene-commentary_label", T.StringType()),
+              T.StructField("Gene-commentary_text", T.StringType())]
+    if inner is not None:
+        fields.append(T.StructField("Gene-commentary_properties", T.StructType([
+            T.StructField("Gene-commentary", T.ArrayType(inner))])))
+    return T.StructType(fields)
+
+
+# Gene records as gene XML dumps lay them out: track info with the id and
+# status, the organism under the source, and commentaries with nested ones.
+_GENE_XML = T.StructType([
+    T.StructField("Entrezgene_track-info", T.StructType([T.StructField("Gene-track", T.StructType([
+        T.StructField("Gene-track_geneid", T.LongType()),
+        T.StructField("Gene-track_status", T.StructType([
+            T.StructField("_value", T.StringType())]))]))])),
+    T.StructField("Entrezgene_source", T.StructType([T.StructField("BioSource", T.StructType([
+        T.StructField("BioSource_org", T.StructType([T.StructField("Org-ref", T.StructType([
+            T.StructField("Org-ref_taxname", T.StringType())]))]))]))])),
+    T.StructField("Entrezgene_properties", T.StructType([
+        T.StructField("Gene-commentary", T.ArrayType(_commentary(_commentary())))])),
+])
+
+
+def read_gene_xml(spark: SparkSession, path: str, fetched_at) -> DataFrame:
+    """Gene records from gene XML dumps, in the raw gene_records shape."""
+    raw = (spark.read.format("xml").option("rowTag", "Entrezgene")
+           .option("attributePrefix", "_").schema(_GENE_XML).load(path))
+    track = F.col("`Entrezgene_track-info`.`Gene-track`")
+    props = F.transform(
+        F.col("Entrezgene_properties.`Gene-commentary`"),
+        lambda c: F.struct(
+            c["Gene-commentary_label"].alias("label"), c["Gene-commentary_text"].alias("text"),
+            F.transform(c["Gene-commentary_properties"]["Gene-commentary"],
+                        lambda s: F.struct(s["Gene-commentary_label"].alias("label"),
+                                           s["Gene-commentary_text"].alias("text")))
+            .alias("properties")))
+    return spark.createDataFrame([], schemas.GENE_RECORDS).unionByName(raw.select(
+        track["Gene-track_geneid"].alias("gene_id"),
+        track["Gene-track_status"]["_value"].alias("status"),
+        F.col("Entrezgene_source.BioSource.BioSource_org.`Org-ref`.`Org-ref_taxname`")
+        .alias("taxname"),
+        props.alias("properties"),
+        F.lit(fetched_at).cast("timestamp_ntz").alias("fetched_at")))

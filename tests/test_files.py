@@ -5,7 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from litmine.operators import candidates, fuzzy, records
-from litmine.sources.files import read_curated_tsv, read_pubmed_xml, read_stop_terms_csv
+from litmine.sources.files import (read_curated_tsv, read_gene_xml, read_link_xml,
+                                   read_pubmed_xml, read_stop_terms_csv)
 from litmine.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -61,3 +62,61 @@ def test_pubmed_xml_first_section_and_keywords(spark):
     assert rows[12].abstract == ""
     kw = {r.pmid: r.keywords for r in arts.collect()}
     assert kw[11] == ["tumor tumor", " Lung Cancer "]
+
+
+LINK_XML = """<?xml version="1.0"?>
+<eLinkResult>
+<LinkSet><DbFrom>gene</DbFrom><IdList><Id>207</Id></IdList>
+<LinkSetDb><DbTo>pubmed</DbTo><LinkName>gene_pubmed</LinkName>
+<Link><Id>31</Id></Link><Link><Id>30</Id></Link><Link><Id>35</Id></Link></LinkSetDb>
+<LinkSetDb><DbTo>pubmed</DbTo><LinkName>gene_pubmed_rif</LinkName><Link><Id>30</Id></Link></LinkSetDb>
+</LinkSet>
+</eLinkResult>
+"""
+
+GENE_XML = """<?xml version="1.0"?>
+<Entrezgene-Set>
+<Entrezgene>
+<Entrezgene_track-info><Gene-track><Gene-track_geneid>207</Gene-track_geneid>
+<Gene-track_status value="live">0</Gene-track_status></Gene-track></Entrezgene_track-info>
+<Entrezgene_source><BioSource><BioSource_org><Org-ref><Org-ref_taxname>Homo sapiens</Org-ref_taxname>
+</Org-ref></BioSource_org></BioSource></Entrezgene_source>
+<Entrezgene_properties>
+<Gene-commentary><Gene-commentary_label>Nomenclature</Gene-commentary_label>
+<Gene-commentary_properties>
+<Gene-commentary><Gene-commentary_label>Official Symbol</Gene-commentary_label><Gene-commentary_text>ABC1</Gene-commentary_text></Gene-commentary>
+<Gene-commentary><Gene-commentary_label>Official Full Name</Gene-commentary_label><Gene-commentary_text>a made-up kinase</Gene-commentary_text></Gene-commentary>
+</Gene-commentary_properties></Gene-commentary>
+<Gene-commentary><Gene-commentary_label>Summary</Gene-commentary_label><Gene-commentary_text>text</Gene-commentary_text></Gene-commentary>
+</Entrezgene_properties>
+</Entrezgene>
+<Entrezgene>
+<Entrezgene_track-info><Gene-track><Gene-track_geneid>208</Gene-track_geneid></Gene-track></Entrezgene_track-info>
+<Entrezgene_source><BioSource><BioSource_org><Org-ref><Org-ref_taxname>Mus musculus</Org-ref_taxname>
+</Org-ref></BioSource_org></BioSource></Entrezgene_source>
+</Entrezgene>
+</Entrezgene-Set>
+"""
+
+
+def test_link_xml_ranks_in_order(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a made-up link result for one gene
+    with open(f"{out}/links.xml", "w") as fh:
+        fh.write(LINK_XML)
+    links = read_link_xml(spark, out, "2025-01-01 00:00:00")
+    cur = records.selected_links(links).orderBy("link_pos").collect()
+    assert [(r.gene_id, r.link_pos, r.paper_id, r.link_rank) for r in cur] == [
+        (207, 1, 31, 1), (207, 2, 30, 2), (207, 3, 35, 3)]
+
+
+def test_gene_xml_profiles(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up gene records in the public gene XML layout
+    with open(f"{out}/genes.xml", "w") as fh:
+        fh.write(GENE_XML)
+    prof = {r.gene_id: r for r in
+            records.gene_profiles(read_gene_xml(spark, out, "2025-01-01 00:00:00")).collect()}
+    assert (prof[207].symbol, prof[207].full_name, prof[207].taxonomy) == (
+        "ABC1", "a made-up kinase", "Homo sapiens")
+    assert (prof[208].symbol, prof[208].full_name, prof[208].taxonomy) == ("", "", "Mus musculus")
