@@ -87,6 +87,16 @@ def recall(candidates: DataFrame, curated_associations: DataFrame,
             .withColumn("recall_pct", F.col("n_recalled") * 100.0 / F.col("n_curated")))
 
 
+def unrecalled(candidates: DataFrame, curated_associations: DataFrame,
+               threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Curated names of each gene key that no candidate of the gene recovers:
+    associations the gene's selected literature does not support."""
+    names = curated_names(curated_associations).select("gene_key", "disease_name")
+    found = (confirmed_pairs(candidates, curated_associations, threshold)
+             .select("gene_key", "disease_name").distinct())
+    return names.join(found, ["gene_key", "disease_name"], "left_anti")
+
+
 def match_rate(genes: DataFrame, candidates: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Share of candidates confirmed, over all rows and over distinct ones."""
     cand = candidates.groupBy("gene_id").agg(

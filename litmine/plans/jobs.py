@@ -187,6 +187,13 @@ def curated_recall(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy.recall(_keyword_candidates(t), t.curated_associations)
 
 
+def unrecalled_curated_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated disease names of each gene that none of its literature
+    candidates recovers (score below 80 against every candidate)."""
+    t = Tables(spark, folder)
+    return fuzzy.unrecalled(_keyword_candidates(t), t.curated_associations)
+
+
 def unconfirmed_candidates(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     cands = _keyword_candidates(t)

@@ -7,7 +7,7 @@ import pytest
 from litmine.operators import candidates, entities
 from litmine.plans import jobs
 from tests.conftest import data_dir
-from tests.reference_impl import dedupe_words, leftmost_longest
+from tests.oracles import dedupe_words, leftmost_longest
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from litmine.plans import jobs
 from tests.conftest import data_dir
-from tests.reference_impl import token_set_score
+from tests.oracles import token_set_score
 
 
 def _curated_names(spark, folder):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from litmine.functions.lcs import lcs_lengths
 from litmine.functions.similarity import similarity
-from tests.reference_impl import lcs, token_set_score
+from tests.oracles import lcs, token_set_score
 
 CASES = [
     ("carcinoma", "Breast Carcinoma", 100),
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("x,y,score", CASES)
-def test_reference_statement_of_cases(x, y, score):
+def test_plain_statement_of_cases(x, y, score):
     assert token_set_score(x, y) == score
 
 
