@@ -48,10 +48,27 @@ def score_pairs(candidates: DataFrame, curated_associations: DataFrame) -> DataF
                         token_set_score(F.col("_a"), F.col("_b")).alias("score"))
 
 
+def could_match(threshold: int):
+    """Lossless native pre-filter of pairs that can reach ``threshold``.
+
+    Without a shared word the score is r(t1, t2), where t1 and t2 are the
+    word sets joined, so it is at most round(200*min(L1, L2)/(L1 + L2)); that
+    reaches the threshold only if 400*min >= (2*threshold - 1)*(L1 + L2).
+    """
+    la = F.length(F.array_join("_a", " "))
+    lb = F.length(F.array_join("_b", " "))
+    return (F.arrays_overlap("_a", "_b")
+            | ((F.size("_a") > 0) & (F.size("_b") > 0)
+               & (F.lit(400) * F.least(la, lb) >= F.lit(2 * threshold - 1) * (la + lb))))
+
+
 def confirmed_pairs(candidates: DataFrame, curated_associations: DataFrame,
                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """(gene, candidate, first_rank, curated name) pairs scoring >= threshold."""
+    """(gene, candidate, first_rank, curated name) pairs scoring >= threshold;
+    only pairs passing the native pre-filter are scored."""
     pairs = _pairs(candidates, curated_names(curated_associations))
+    if threshold > 0:
+        pairs = pairs.where(could_match(threshold))
     return (pairs.withColumn("_score", token_set_score(F.col("_a"), F.col("_b")))
             .where(F.col("_score") >= threshold)
             .select("gene_id", "disease", "first_rank", "gene_key", "disease_name"))

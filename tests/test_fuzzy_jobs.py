@@ -67,3 +67,20 @@ def test_match_rate_example(spark):
     assert rates[1].match_pct == pytest.approx(50.0)
     assert rates[1].distinct_match_pct == pytest.approx(60.0)
     assert rates[2].n_candidates == 0 and rates[2].match_pct is None
+
+
+def test_prefilter_is_lossless(spark):
+    from tests.test_similarity import CASES
+    from litmine.functions.similarity import word_set
+    from litmine.operators.fuzzy import could_match
+
+    extra = [("tumour", "Tumor"), ("abcdefghij", "abcdefghijklmno"), ("ab", "abc"),
+             ("colon stenosis", "Stenosis of colon"), ("x", "yyyyyy")]
+    pairs = [(x, y) for x, y, _ in CASES] + extra
+    df = (spark.createDataFrame(pairs, "x string, y string")
+          .select("x", "y", word_set(F.col("x")).alias("_a"), word_set(F.col("y")).alias("_b")))
+    for th in (50, 80, 95):
+        kept = {(r.x, r.y) for r in df.where(could_match(th)).collect()}
+        for x, y in pairs:
+            if token_set_score(x, y) >= th:
+                assert (x, y) in kept, (x, y, th)
