@@ -1,9 +1,9 @@
 """Change logs with idempotent writes and newest-wins views.
 
 A stored table is a folder of change partitions, one per applied batch or
-stream epoch. Writing a partition overwrites just that partition, so a
-replayed epoch or re-applied batch leaves the table as it was, and a write
-that died before its commit leaves nothing behind. The current table is the
+stream epoch, only ever appended to. A partition that is already present is
+never written again, so a replayed epoch or re-applied batch leaves the table
+as it was, and a write that died before its job commit left nothing behind. The current table is the
 newest version of each key over all partitions; since "newest wins" does
 not depend on arrival order, neither does the result.
 """
@@ -15,17 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _present(spark: SparkSession, folder: str, part_col: str) -> set[str]:
+    """Partition values already committed in ``folder`` (one per batch or epoch)."""
+    try:
+        rows = spark.read.parquet(folder).select(part_col).distinct().collect()
+    except AnalysisException:
+        return set()
+    return {str(r[0]) for r in rows}
+
+
 def write_partition(df: DataFrame, folder: str, part_col: str, value) -> None:
-    """Replace the partition ``part_col=value`` of ``folder`` with ``df``."""
+    """Append ``df`` as partition ``part_col=value`` unless it is already there."""
+    if str(value) in _present(df.sparkSession, folder, part_col):
+        return
     (df.withColumn(part_col, F.lit(str(value)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(folder))
+     .write.mode("append").partitionBy(part_col).parquet(folder))
 
 
 def write_partitions(df: DataFrame, folder: str, part_col: str) -> None:
-    """Replace every partition of ``folder`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(folder))
+    """Append the partitions of ``df`` that ``folder`` does not hold yet."""
+    present = _present(df.sparkSession, folder, part_col)
+    if present:
+        df = df.where(~F.col(part_col).isin(sorted(present)))
+    df.write.mode("append").partitionBy(part_col).parquet(folder)
 
 
 def read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
