@@ -28,7 +28,7 @@ def dedupe_phrases(phrases: DataFrame, col: str = "mention", out: str = "deduped
 
 def drop_stop_terms(rows: DataFrame, stop_terms: DataFrame, col: str = "mention") -> DataFrame:
     """Drop rows whose ``col`` equals a stop term exactly, as a whole phrase."""
-    stops = lookup(stop_term_list(stop_terms))
+    stops = lookup(stop_term_list(stop_terms), rows_of=stop_terms)
     return rows.join(stops, rows[col] == stops["term"], "left_anti")
 
 
@@ -46,7 +46,7 @@ def stop_term_hits(pool: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Per stop term, the de-duplicated distinct mentions it removes."""
     deduped = (distinct_mentions(pool)
                .select("gene_id", dedupe_words(F.col("mention")).alias("disease")))
-    stops = lookup(stop_term_list(stop_terms))
+    stops = lookup(stop_term_list(stop_terms), rows_of=stop_terms)
     hits = (deduped.join(stops, deduped["disease"] == stops["term"])
             .groupBy("term").agg(F.count(F.lit(1)).alias("n_removed"),
                                  F.count_distinct("gene_id").alias("n_genes")))

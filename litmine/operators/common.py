@@ -25,20 +25,21 @@ def newest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
             .select(*keys, "_v.*"))
 
 
-def lookup(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+           rows_of: DataFrame | None = None) -> DataFrame:
     """Broadcast a reference list whose row count is proven small.
 
-    The count is a cheap job on a small table; past the bound the list stays
-    an ordinary join side and Spark picks a shuffle join.
+    The count is a cheap job on a small table, taken once per source table:
+    pass ``rows_of`` when ``small`` is a projection of it. Past the bound the
+    list stays an ordinary join side and Spark picks a shuffle join.
     """
-    rows = getattr(small, "_litmine_rows", None)
+    source = rows_of if rows_of is not None else small
+    rows = getattr(source, "_litmine_rows", None)
     if rows is None:
-        rows = small.count()
-        small._litmine_rows = rows
+        rows = source.count()
+        source._litmine_rows = rows
     if rows <= max_rows:
-        hinted = F.broadcast(small)
-        hinted._litmine_rows = rows
-        return hinted
+        return F.broadcast(small)
     return small
 
 

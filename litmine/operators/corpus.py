@@ -41,7 +41,7 @@ def remove_stop_words(token_rows: DataFrame) -> DataFrame:
 def lemmatize(token_rows: DataFrame, word_lexicon: DataFrame) -> DataFrame:
     """Lower-case each token and map it to its noun lemma, else keep it."""
     lex = lookup(word_lexicon.select(F.col("form").alias("_form"),
-                                     F.col("lemma").alias("_lemma")))
+                                     F.col("lemma").alias("_lemma")), rows_of=word_lexicon)
     low = token_rows.withColumn("_low", F.lower("token"))
     return (low.join(lex, low["_low"] == lex["_form"], "left")
             .select("paper_id", "field", "pos",
@@ -59,7 +59,7 @@ def fallback_tag(lemma) -> F.Column:
 def tag(lemma_rows: DataFrame, word_lexicon: DataFrame) -> DataFrame:
     """Context-free part-of-speech tag from the lexicon, with fixed fallbacks."""
     lex = lookup(word_lexicon.select(F.col("form").alias("_form"),
-                                     F.col("tag").alias("_tag")))
+                                     F.col("tag").alias("_tag")), rows_of=word_lexicon)
     return (lemma_rows.join(lex, lemma_rows["lemma"] == lex["_form"], "left")
             .select("paper_id", "field", "pos", "lemma",
                     F.coalesce("_tag", fallback_tag(F.col("lemma"))).alias("tag")))

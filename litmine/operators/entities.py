@@ -51,7 +51,7 @@ def extract_entities(docs: DataFrame, entity_lexicon: DataFrame) -> DataFrame:
                                 for n in range(1, max_words + 1)]))
     gram_rows = (docs.select("paper_id", F.explode(grams).alias("x"))
                  .select("paper_id", "x.start", "x.n", "x.g"))
-    hits = gram_rows.join(lookup(terms), gram_rows["g"] == terms["term"]).select(
+    hits = gram_rows.join(lookup(terms, rows_of=entity_lexicon), gram_rows["g"] == terms["term"]).select(
         "paper_id", "start", "n", "term", "label")
     per_paper = hits.groupBy("paper_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("start").alias("s"), (-F.col("n")).alias("neg"),

@@ -24,12 +24,32 @@ def _present(spark: SparkSession, folder: str, part_col: str) -> set[str]:
     return {str(r[0]) for r in rows}
 
 
+class PartitionLog:
+    """Append-only writer of one change-log folder.
+
+    The committed partition values are listed once, when the writer is first
+    used, and tracked from then on, so a stream does not list its log at
+    every epoch.
+    """
+
+    def __init__(self, folder: str, part_col: str = "epoch"):
+        self.folder, self.part_col = folder, part_col
+        self._present: set[str] | None = None
+
+    def write(self, df: DataFrame, value) -> None:
+        """Append ``df`` as partition ``value`` unless it is already committed."""
+        if self._present is None:
+            self._present = _present(df.sparkSession, self.folder, self.part_col)
+        if str(value) in self._present:
+            return
+        (df.withColumn(self.part_col, F.lit(str(value)))
+         .write.mode("append").partitionBy(self.part_col).parquet(self.folder))
+        self._present.add(str(value))
+
+
 def write_partition(df: DataFrame, folder: str, part_col: str, value) -> None:
     """Append ``df`` as partition ``part_col=value`` unless it is already there."""
-    if str(value) in _present(df.sparkSession, folder, part_col):
-        return
-    (df.withColumn(part_col, F.lit(str(value)))
-     .write.mode("append").partitionBy(part_col).parquet(folder))
+    PartitionLog(folder, part_col).write(df, value)
 
 
 def write_partitions(df: DataFrame, folder: str, part_col: str) -> None:

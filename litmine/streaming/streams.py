@@ -17,7 +17,7 @@ from litmine.operators import corpus, entities, records
 from litmine.operators.common import newest, positions
 from litmine.plans.mining import LiteratureMining
 from litmine.sources.tables import Tables
-from litmine.streaming.store import read_log, write_partition
+from litmine.streaming.store import PartitionLog, read_log
 from litmine.streaming.tables import paper_versions
 
 MENTION_LOG = ("paper_id bigint, revised_at timestamp_ntz, start int, mention string, "
@@ -53,8 +53,8 @@ def stream_articles(spark: SparkSession, landing: str, state: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Keep the paper table current from a stream of article records."""
     src = _source(spark, landing, schemas.ARTICLES, files_per_batch)
-    _run(_newest_papers(src),
-         lambda df, epoch: write_partition(df, f"{state}/log", "epoch", epoch), state)
+    log = PartitionLog(f"{state}/log")
+    _run(_newest_papers(src), log.write, state)
     log = read_log(spark, f"{state}/log", PAPER_LOG).drop("epoch")
     return newest(log, ["paper_id"], "revised_at").select(
         "paper_id", "title", "abstract", "revised_at", "batch")
@@ -71,7 +71,7 @@ def stream_gene_links(spark: SparkSession, landing: str, state: str,
            .where(F.col("link_name") == records.PUBMED_LINKS))
     per_paper = newest(src.select("gene_id", "paper_id", "fetched_at", "link_rank"),
                        ["gene_id", "paper_id"], "fetched_at")
-    _run(per_paper, lambda df, epoch: write_partition(df, f"{state}/log", "epoch", epoch), state)
+    _run(per_paper, PartitionLog(f"{state}/log").write, state)
     log = read_log(spark, f"{state}/log", LINK_LOG).drop("epoch")
     cur_paper = newest(log, ["gene_id", "paper_id"], "fetched_at")
     latest = cur_paper.groupBy("gene_id").agg(F.max("fetched_at").alias("fetched_at"))
@@ -90,13 +90,15 @@ def stream_paper_mentions(spark: SparkSession, landing: str, state: str,
     each paper's newest version, so older mentions are replaced.
     """
     src = _source(spark, landing, schemas.ARTICLES, files_per_batch)
+    mention_log = PartitionLog(f"{state}/mentions")
+    version_log = PartitionLog(f"{state}/versions")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         docs = corpus.assemble_documents(batch, word_lexicon)
         found = entities.extract_entities(docs, entity_lexicon)
         versions = batch.select("paper_id", "revised_at")
-        write_partition(found.join(versions, "paper_id"), f"{state}/mentions", "epoch", epoch)
-        write_partition(versions, f"{state}/versions", "epoch", epoch)
+        mention_log.write(found.join(versions, "paper_id"), epoch)
+        version_log.write(versions, epoch)
 
     _run(_newest_papers(src), sink, state)
     versions = read_log(spark, f"{state}/versions", VERSION_LOG)
@@ -114,6 +116,8 @@ def stream_gene_requests(spark: SparkSession, landing: str, state: str,
     rate log, so later requests of the same gene reuse them.
     """
     src = _source(spark, landing, schemas.GENE_REQUESTS, files_per_batch)
+    rate_log = PartitionLog(f"{state}/rates")
+    answer_log = PartitionLog(f"{state}/answers")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         checked = records.validate_requests(batch, tables.gene_records)
@@ -123,12 +127,12 @@ def stream_gene_requests(spark: SparkSession, landing: str, state: str,
         new = known.join(cached.select("gene_id"), "gene_id", "left_anti").checkpoint()
         mined = LiteratureMining(tables, new).rates.select(
             "gene_id", "match_pct", "distinct_match_pct")
-        write_partition(mined, f"{state}/rates", "epoch", epoch)
+        rate_log.write(mined, epoch)
         rates = read_log(spark, f"{state}/rates", RATE_LOG).drop("epoch") \
             .dropDuplicates(["gene_id"])
         answers = checked.join(rates, "gene_id", "left").select(
             "request_id", "known", "gene_id", "match_pct", "distinct_match_pct")
-        write_partition(answers, f"{state}/answers", "epoch", epoch)
+        answer_log.write(answers, epoch)
 
     _run(src, sink, state, output_mode="append")
     return (read_log(spark, f"{state}/answers", ANSWER_LOG).drop("epoch")
