@@ -46,22 +46,26 @@ def ingest_gene_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_curated_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows as (gene id text left-trimmed, disease id, name); null names dropped."""
     return fuzzy.load_curated(Tables(spark, folder).curated_associations)
 
 
 def load_stop_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-null over-general terms, case and spaces kept."""
     return cand_ops.stop_term_list(Tables(spark, folder).stop_terms)
 
 
 # ------------------------------------------------------------- requests
 
 def validate_gene_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's trimmed text, whether it names a known gene id, and that id."""
     t = Tables(spark, folder)
     return records.validate_requests(t.gene_requests, t.gene_records).select(
         "request_id", "ref", "known", "gene_id")
 
 
 def request_counts_per_gene(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per known gene with first and last request time."""
     t = Tables(spark, folder)
     return records.request_counts(records.validate_requests(t.gene_requests, t.gene_records))
 
@@ -84,6 +88,7 @@ def fetch_gene_literature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_for_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated disease names of every known requested gene, repeats kept."""
     t = Tables(spark, folder)
     known = _known(t).withColumn("_key", F.col("gene_id").cast("string"))
     cur = fuzzy.load_curated(t.curated_associations)
@@ -94,30 +99,36 @@ def curated_for_genes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- links
 
 def first_papers_per_gene(spark: SparkSession, folder: str) -> DataFrame:
+    """First 200 links of each gene's current fetch, in relevance order."""
     return records.selected_links(Tables(spark, folder).gene_links)
 
 
 def genes_without_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes with a record but no gene_pubmed link in any fetch."""
     t = Tables(spark, folder)
     return records.genes_without_papers(t.gene_records, t.gene_links)
 
 
 def missing_article_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Current links whose article record was never delivered."""
     t = Tables(spark, folder)
     return links.missing_article_links(t.gene_links, t.articles)
 
 
 def literature_counts_per_gene(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gene: current links, resolved articles, selected resolved papers, fetches."""
     t = Tables(spark, folder)
     return links.literature_counts(t.gene_records, t.gene_links, t.articles)
 
 
 def paper_gene_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current linked paper: citing genes, genes selecting it, whether delivered."""
     t = Tables(spark, folder)
     return links.paper_gene_fanout(t.gene_links, t.articles)
 
 
 def label_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Display label SYMBOL(ID) of every gene with a record."""
     return records.gene_labels(Tables(spark, folder).gene_records)
 
 
@@ -140,10 +151,12 @@ def pool_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keyword mentions per gene, ranked by first appearance."""
     return cand_ops.distinct_mentions(_keyword_pool(Tables(spark, folder)))
 
 
 def dedupe_phrase_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct keyword phrase with its repeated words removed."""
     t = Tables(spark, folder)
     phrases = (t.articles.select(F.explode("keywords").alias("k"))
                .select(F.trim(F.lower("k")).alias("phrase"))
@@ -152,30 +165,36 @@ def dedupe_phrase_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_stop_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keyword mentions per gene that are not whole-phrase stop terms."""
     t = Tables(spark, folder)
     return cand_ops.drop_stop_terms(cand_ops.distinct_mentions(_keyword_pool(t)), t.stop_terms)
 
 
 def clean_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate disease list per gene from its papers' keywords."""
     return _keyword_candidates(Tables(spark, folder))
 
 
 def stop_term_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stop term, how many de-duplicated mentions it removes and in how many genes."""
     t = Tables(spark, folder)
     return cand_ops.stop_term_hits(_keyword_pool(t), t.stop_terms)
 
 
 def fuzzy_score_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-set score of every candidate against every curated name of its gene."""
     t = Tables(spark, folder)
     return fuzzy.score_pairs(_keyword_candidates(t), t.curated_associations)
 
 
 def fuzzy_confirm(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates confirmed by a curated name of their gene, in first-seen order."""
     t = Tables(spark, folder)
     return fuzzy.confirm(_keyword_candidates(t), t.curated_associations)
 
 
 def match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per linked gene, confirmed share of all and of distinct candidates."""
     t = Tables(spark, folder)
     cands = _keyword_candidates(t)
     conf = fuzzy.confirm(cands, t.curated_associations)
@@ -183,6 +202,7 @@ def match_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per curated gene key, the share of its names some candidate recovers."""
     t = Tables(spark, folder)
     return fuzzy.recall(_keyword_candidates(t), t.curated_associations)
 
@@ -195,12 +215,14 @@ def unrecalled_curated_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unconfirmed_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates no curated name of their gene confirms."""
     t = Tables(spark, folder)
     cands = _keyword_candidates(t)
     return fuzzy.unconfirmed(cands, fuzzy.confirm(cands, t.curated_associations))
 
 
 def approx_distinct_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct keywords over all of each gene's current links."""
     t = Tables(spark, folder)
     return reports.approx_distinct_keywords(
         t.gene_links, records.newest_articles(t.articles, ("keywords",)))
@@ -213,44 +235,53 @@ def _papers(t: Tables) -> DataFrame:
 
 
 def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Positioned word tokens of every paper's title and abstract."""
     return corpus.tokenize(_papers(Tables(spark, folder)))
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens that are not English stop words, case and positions kept."""
     return corpus.remove_stop_words(corpus.tokenize(_papers(Tables(spark, folder))))
 
 
 def lemmatize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-case noun lemma of every surviving token."""
     t = Tables(spark, folder)
     return corpus.lemma_rows(_papers(t), t.word_lexicon)
 
 
 def tag_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Part-of-speech tag of every lemma from the lexicon, with fallbacks."""
     t = Tables(spark, folder)
     return corpus.tag(corpus.lemma_rows(_papers(t), t.word_lexicon), t.word_lexicon)
 
 
 def filter_by_pos(spark: SparkSession, folder: str) -> DataFrame:
+    """Lemmas tagged as common nouns, foreign words, symbols or numbers."""
     t = Tables(spark, folder)
     return corpus.noun_rows(_papers(t), t.word_lexicon)
 
 
 def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Per paper, ordered lemma arrays of title and abstract; empty papers kept."""
     t = Tables(spark, folder)
     return corpus.clean_corpus(_papers(t), t.word_lexicon)
 
 
 def assemble_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per paper, its noun-like lemmas as one text, title first."""
     t = Tables(spark, folder)
     return corpus.assemble_documents(_papers(t), t.word_lexicon)
 
 
 def corpus_token_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lemma, papers containing it and total occurrences."""
     t = Tables(spark, folder)
     return corpus.token_frequencies(corpus.lemma_rows(_papers(t), t.word_lexicon))
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 lemmas found in the most papers, with their paper counts."""
     t = Tables(spark, folder)
     return reports.top_lemmas_by_papers(corpus.lemma_rows(_papers(t), t.word_lexicon))
 
@@ -261,6 +292,7 @@ def _all_entities(t: Tables) -> DataFrame:
 
 
 def extract_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Leftmost-longest lexicon mentions in every paper's assembled text."""
     return _all_entities(Tables(spark, folder))
 
 
@@ -271,6 +303,7 @@ def filter_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def disease_year_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers mentioning each disease per publication year."""
     t = Tables(spark, folder)
     papers = records.newest_articles(t.articles, ("title", "abstract", "pub_year"))
     docs = corpus.assemble_documents(papers, t.word_lexicon)
@@ -292,35 +325,43 @@ def _mined(spark: SparkSession, folder: str, job: str) -> LiteratureMining:
 
 
 def pool_entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gene's disease mentions over its selected papers, in link order."""
     return _all_genes(spark, folder).pool.select(
         "gene_id", "mention_pos", "paper_id", "start", "mention")
 
 
 def text_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate disease list per gene from the mentions in its papers' text."""
     return _all_genes(spark, folder).candidates
 
 
 def text_confirmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Text candidates confirmed by a curated name of their gene."""
     return _all_genes(spark, folder).confirmed
 
 
 def term_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each gene's two lists, scaled by the largest."""
     return _mined(spark, folder, "term_weights").term_weights
 
 
 def top_terms_per_gene(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 heaviest words of each gene and list."""
     return reports.top_terms(_mined(spark, folder, "top_terms_per_gene").term_weights)
 
 
 def term_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Cloud terms with adjacent-word collocations and discounted single words."""
     return reports.term_collocations(_mined(spark, folder, "term_collocations").lists)
 
 
 def disease_gene_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per confirmed disease, the genes confirming it."""
     return reports.disease_gene_index(_all_genes(spark, folder).confirmed)
 
 
 def confirmed_pair_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per confirmed gene-disease pair, supporting selected papers and best link."""
     m = _all_genes(spark, folder)
     return reports.confirmed_pair_evidence(m.confirmed, m.pool)
 
@@ -363,24 +404,29 @@ def mine_all_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overall_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of confirmation over all linked genes."""
     return reports.overall_summary(_mined(spark, folder, "overall_match_summary").rates)
 
 
 # --------------------------------------------------------------- quality
 
 def validate_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article id: rows, versions, repeats, late copies, missing fields."""
     return quality.validate_articles(Tables(spark, folder).articles)
 
 
 def validate_gene_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gene record id: rows, repeats, fetches, symbol and organism flags."""
     return quality.validate_gene_records(Tables(spark, folder).gene_records)
 
 
 def curated_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated gene-disease pairs given by several rows."""
     return quality.curated_duplicates(Tables(spark, folder).curated_associations)
 
 
 def curated_gene_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per curated gene key: rows, names, whether it has a record and links."""
     t = Tables(spark, folder)
     return quality.curated_gene_coverage(t.curated_associations, t.gene_records, t.gene_links)
 
