@@ -25,9 +25,15 @@ def nomenclature_text(properties: Column, sub_label: str) -> Column:
 
 
 def gene_profiles(gene_records: DataFrame) -> DataFrame:
-    """One profile per gene from its newest fetch: symbol, full name, organism."""
-    latest = newest(gene_records.select("gene_id", "taxname", "properties", "fetched_at"),
-                    ["gene_id"], "fetched_at")
+    """One profile per gene from its newest fetch: symbol, full name, organism.
+
+    Only 'Nomenclature' entries can hold the names, so the other commentaries
+    (long summaries among them) are dropped before the newest-fetch shuffle.
+    """
+    slim = gene_records.select(
+        "gene_id", "taxname", "fetched_at",
+        F.filter("properties", lambda p: p["label"] == F.lit("Nomenclature")).alias("properties"))
+    latest = newest(slim, ["gene_id"], "fetched_at")
     return latest.select(
         "gene_id",
         nomenclature_text(F.col("properties"), "Official Symbol").alias("symbol"),
