@@ -2,15 +2,17 @@
 
 A task gathers the distinct pieces of its texts that it has not met before and
 lays them side by side. An index lists the positions of every mergeable pair by
-rank. The lowest rank is applied at all its positions, and only the neighbours of
-merged tokens enter the index anew. Known words then cost one lookup each.
+rank. The lowest rank is applied at all its positions at once, and only the
+neighbours of merged tokens enter the index anew. Known words then cost one lookup
+each. Where merges of one rank overlap, or give way to a lower one, a piece's own
+merges are done one after the other, from the left.
 """
 
 from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,34 +21,29 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litmine.llm.tables import slices
+from litmine.llm.tables import text_slices
 
 # How a text falls into pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Without such a place, every space starts a piece of its own or with the next word.
 UNEVEN = re.compile(r"\s | \s")
-MAX_KNOWN = 400_000  # words and pieces remembered in a Python process
+MAX_KNOWN = 1_000_000  # words and pieces remembered in a Python process
 
-_codecs: dict[int, BytePairCodec] = {}
+SHIFT = 32  # a pair of token ids a and b has the key a << SHIFT | b
 
+_codecs: dict[int, BytePairCodec] = {}
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], tokens: list[bytes],
-                  pair_ranks: dict[tuple[int, int], int]) -> list[list[int]]:
-    """Token ids of each piece: the lowest-ranked pair merges first, leftmost first.
 
-    ``pair_ranks`` remembers the rank of token pairs (-1: none) between calls.
-    """
-    ids = [ranks[bytes([b])] if b >= 0 else -1 for p in pieces for b in (*p, -1)]
+def merge_one_by_one(piece: bytes, ranks: dict[bytes, int], rank_of: Callable[[int], int]) -> list[int]:
+    """Token ids of a piece: the lowest-ranked pair merges first, leftmost first."""
+    ids = [*(ranks[bytes([b])] for b in piece), -1]
     after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
 
     def rank_at(i: int) -> int:
         a, b = ids[i], ids[after[i]]
         if a < 0 or b < 0:
             return -1
-        found = pair_ranks.get((a, b))
-        if found is None:
-            found = pair_ranks[a, b] = ranks.get(tokens[a] + tokens[b], -1)
-        return found
+        return rank_of(a << SHIFT | b)
 
     places: dict[int, list[int]] = {}
     for i in range(len(ids) - 1):
@@ -77,13 +74,7 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], tokens: list[byt
                     heappush(queue, rank)
                 places.setdefault(rank, []).extend(todo[n + 1:])
                 break
-    out: list[list[int]] = [[]]
-    for i, token in enumerate(ids):
-        if token < 0:
-            out.append([])
-        elif not gone[i]:
-            out[-1].append(token)
-    return out[:-1]
+    return [token for token, dead in zip(ids[:-1], gone) if not dead]
 
 
 class BytePairCodec:
@@ -96,23 +87,95 @@ class BytePairCodec:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.split = regex.compile(PIECES).findall
-        self.pair_ranks: dict[tuple[int, int], int] = {}
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.pair_ranks: dict[int, int] = {}
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}  # ids of words that follow a single space
 
+    def _rank(self, key: int) -> int:
+        """Rank of a pair of tokens; -1 if they don't merge."""
+        found = self.pair_ranks.get(key)
+        if found is None:
+            pair = self.tokens[key >> SHIFT] + self.tokens[key & (1 << SHIFT) - 1]
+            found = self.pair_ranks[key] = self.ranks.get(pair, -1)
+        return found
+
+    def _ranks(self, keys: np.ndarray) -> np.ndarray:
+        if len(keys) > 1000:
+            keys, back = np.unique(keys, return_inverse=True)
+            return self._ranks(keys)[back] if len(keys) <= 1000 else np.array(
+                [self._rank(k) for k in keys.tolist()])[back]
+        return np.array([self._rank(k) for k in keys.tolist()], np.int64)
+
+    def replay(self, pieces: list[bytes]) -> list[bytes]:
+        """Apply all merges to all pieces in rank order; the ids of each piece."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        bounds = np.concatenate([[0], np.cumsum(lengths + 1)])  # a -1 stands before each piece and at the end
+        ids = np.full(bounds[-1] + 1, -1)
+        ids[np.arange(lengths.sum()) + np.repeat(np.arange(len(pieces)), lengths) + 1] = self.byte_ids[
+            np.frombuffer(b"".join(pieces), np.uint8)]
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        places: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        queue: list[int] = []
+        uneven: list[np.ndarray] = []
+
+        def enter(at: np.ndarray) -> np.ndarray:
+            """List the mergeable pairs that start at these positions; returns all ranks."""
+            keys = ids[at] << SHIFT | ids[after[at]]
+            ranks = np.full(len(at), -1)
+            real = (ids[at] >= 0) & (ids[after[at]] >= 0)
+            ranks[real] = self._ranks(keys[real])
+            order = np.argsort(ranks, kind="stable")
+            order = order[np.searchsorted(ranks[order], 0):]
+            cuts = np.flatnonzero(np.diff(ranks[order])) + 1
+            for some in np.split(order, cuts) if len(order) else ():
+                rank = int(ranks[some[0]])
+                if rank not in places:
+                    places[rank] = []
+                    heappush(queue, rank)
+                places[rank].append((at[some], keys[some]))
+            return ranks
+
+        enter(np.arange(len(ids) - 1))
+        while queue:
+            rank = heappop(queue)
+            found = places.pop(rank)
+            at, keys = found[0] if len(found) == 1 else map(np.concatenate, zip(*found))
+            at = np.unique(at[(ids[at] << SHIFT | ids[after[at]]) == keys])
+            if not len(at):
+                continue
+            meets = np.flatnonzero(after[at[:-1]] == at[1:])
+            if len(meets):
+                uneven.append(at[meets])
+                at = np.delete(at, meets + 1)
+                at = at[np.append(after[at[:-1]] != at[1:], True)]
+            gone = after[at]
+            ids[at], ids[gone], after[at] = rank, -2, after[gone]
+            before[after[at]] = at
+            near = np.concatenate([before[at], at])
+            ranks = enter(near)
+            lower = (ranks >= 0) & (ranks < rank)
+            if lower.any():
+                uneven.append(near[lower])
+
+        live = np.concatenate([[0], np.cumsum(ids >= 0)])[bounds] * 4
+        told = ids[ids >= 0].astype("<u4").tobytes()
+        out = [told[a:b] for a, b in zip(live[:-1].tolist(), live[1:].tolist())]
+        if uneven:
+            for i in np.unique(np.searchsorted(bounds, np.concatenate(uneven), side="right") - 1).tolist():
+                out[i] = np.array(merge_one_by_one(pieces[i], self.ranks, self._rank), "<u4").tobytes()
+        return out
+
     def _learn(self, found: Iterable[str]) -> None:
         """Encode the pieces that are not known yet."""
-        new = [p for p in dict.fromkeys(found) if p not in self.pieces]
-        replay = []
-        for piece in new:
+        new = []
+        for piece in set(found).difference(self.pieces):
             whole = self.ranks.get(piece.encode())
             if whole is None:
-                replay.append(piece)
+                new.append(piece)
             else:
                 self.pieces[piece] = whole.to_bytes(4, "little")
-        merged = replay_merges([p.encode() for p in replay], self.ranks, self.tokens, self.pair_ranks)
-        for piece, ids in zip(replay, merged):
-            self.pieces[piece] = np.array(ids, "<u4").tobytes()
+        self.pieces.update(zip(new, self.replay([p.encode() for p in new])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         for known in (self.pieces, self.words, self.pair_ranks):
@@ -127,7 +190,7 @@ class BytePairCodec:
                 head, *tail = text.split(" ")
                 heads.append(self.split(head))
                 tails.append(tail)
-        new = [w for w in set().union(*tails) if w not in self.words]
+        new = list(set().union(*tails).difference(self.words))
         parts = [self.split(" " + w) for w in new]
         self._learn(p for found in (heads, parts) for one in found for p in one)
         ids = self.pieces.__getitem__
@@ -166,7 +229,7 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(table)
-        for batch in slices(batches):
+        for batch in text_slices(batches, 1):
             ids = codec.encode([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
                                              ["doc_id", "ids"])
@@ -180,7 +243,7 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(table)
-        for batch in slices(batches):
+        for batch in text_slices(batches, 1):
             text = [codec.decode(x or b"") for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.binary())],
                                              ["doc_id", "ids", "decoded"])

@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litmine.llm.bpe import MAX_KNOWN, UNEVEN
-from litmine.llm.tables import slices
+from litmine.llm.tables import slices, text_slices
 
 SAMPLE_DOCUMENTS = 2000  # about so many documents train the dictionary
 SAMPLE_CHARS = 20_000  # longer ones compress well without it
@@ -31,6 +33,9 @@ BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, "
                 "frame_ends array<long>, dictionary_sha256 string, id_bytes int, frames binary")
 
+# between a letter and a full stop or comma that ends the word
+END_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,]\Z)")
+
 _tokenizers: dict[int, WordwiseTokenizer] = {}
 
 
@@ -38,8 +43,9 @@ class WordwiseTokenizer:
     """The tokenizers library with a memory for words.
 
     A byte-level tokenizer without normalizer encodes what follows a single space on
-    its own, so each distinct word goes through the library once. Any other tokenizer,
-    and texts with runs of white space, go through it whole.
+    its own, and so it does letters and the signs after them. Each distinct run of
+    letters goes through the library once. Any other tokenizer, and texts with runs of
+    white space, go through it whole.
     """
 
     def __init__(self, definition: str):
@@ -55,18 +61,23 @@ class WordwiseTokenizer:
                         and not pre.get("add_prefix_space") and added == "".join(added.split()))
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
+        return [array(self.dtype.char, e.ids).tobytes()
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > MAX_KNOWN:
-            self.words.clear()
+        for known in (self.words, self.runs):
+            if len(known) > MAX_KNOWN:
+                known.clear()
         tails = [t.split(" ")[1:] if self.by_word and not UNEVEN.search(t) else [] for t in texts]
         heads = self._encode([t.partition(" ")[0] if tail else t for t, tail in zip(texts, tails)])
-        new = [w for w in set().union(*tails) if w not in self.words]
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
+        new = list(set().union(*tails).difference(self.words))
+        parts = [END_MARK.split(" " + w, 1) for w in new]
+        runs = list({p for part in parts for p in part if p}.difference(self.runs))
+        self.runs.update(zip(runs, self._encode(runs)))
+        self.words.update(zip(new, (b"".join([self.runs[p] for p in part if p]) for part in parts)))
         return [head + b"".join(map(self.words.__getitem__, tail)) for head, tail in zip(heads, tails)]
 
 
@@ -158,7 +169,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         pack = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
-        for batch in slices(batches):
+        for batch in text_slices(batches, 1):
             found = arrays(batch.column(1).to_pylist())
             ids = batch.column(0)
             shard = np.searchsorted(cuts[:shards - 1], ids.fill_null(-2**63).to_numpy())
