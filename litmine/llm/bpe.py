@@ -26,14 +26,19 @@ from litmine.llm.tables import text_slices
 # How a text falls into pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Without such a place, every space starts a piece of its own or with the next word.
-UNEVEN = re.compile(r"\s | \s")
-MAX_KNOWN = 1_000_000  # words and pieces remembered in a Python process
+UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
+MAX_KNOWN = 400_000  # words, and as many pieces, remembered in a Python process
 
 SHIFT = 32  # a pair of token ids a and b has the key a << SHIFT | b
 
 _codecs: dict[int, BytePairCodec] = {}
 
 
+def recent(known: dict[str, bytes], used: set[str]) -> dict[str, bytes]:
+    """``known``, or only what is used just now if it has grown too large."""
+    return known if len(known) <= MAX_KNOWN else {w: known[w] for w in used.intersection(known)}
+
+
 def merge_one_by_one(piece: bytes, ranks: dict[bytes, int], rank_of: Callable[[int], int]) -> list[int]:
     """Token ids of a piece: the lowest-ranked pair merges first, leftmost first."""
     ids = [*(ranks[bytes([b])] for b in piece), -1]
@@ -86,6 +91,9 @@ class BytePairCodec:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
+        self.sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.split = regex.compile(PIECES).findall
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.pair_ranks: dict[int, int] = {}
@@ -178,7 +186,7 @@ class BytePairCodec:
         self.pieces.update(zip(new, self.replay([p.encode() for p in new])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.pieces, self.words, self.pair_ranks):
+        for known in (self.pieces, self.pair_ranks):
             if len(known) > MAX_KNOWN:
                 known.clear()
         heads, tails = [], []
@@ -190,7 +198,9 @@ class BytePairCodec:
                 head, *tail = text.split(" ")
                 heads.append(self.split(head))
                 tails.append(tail)
-        new = list(set().union(*tails).difference(self.words))
+        used = set().union(*tails)
+        self.words = recent(self.words, used)
+        new = list(used.difference(self.words))
         parts = [self.split(" " + w) for w in new]
         self._learn(p for found in (heads, parts) for one in found for p in one)
         ids = self.pieces.__getitem__
@@ -200,7 +210,12 @@ class BytePairCodec:
                 for head, tail in zip(heads, tails)]
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        """Gather the bytes of all tokens at once."""
+        at = np.frombuffer(ids, "<u4")
+        sizes = self.sizes[at]
+        places = np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
+        places += np.arange(len(places))
+        return self.bytes[places].tobytes()
 
 
 def _codec(rank_file: bytes) -> BytePairCodec:

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from litmine.llm.bpe import MAX_KNOWN, UNEVEN
+from litmine.llm.bpe import MAX_KNOWN, UNEVEN, recent
 from litmine.llm.tables import slices, text_slices
 
 SAMPLE_DOCUMENTS = 2000  # about so many documents train the dictionary
@@ -68,12 +68,13 @@ class WordwiseTokenizer:
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.words, self.runs):
-            if len(known) > MAX_KNOWN:
-                known.clear()
+        if len(self.runs) > MAX_KNOWN:
+            self.runs.clear()
         tails = [t.split(" ")[1:] if self.by_word and not UNEVEN.search(t) else [] for t in texts]
         heads = self._encode([t.partition(" ")[0] if tail else t for t, tail in zip(texts, tails)])
-        new = list(set().union(*tails).difference(self.words))
+        used = set().union(*tails)
+        self.words = recent(self.words, used)
+        new = list(used.difference(self.words))
         parts = [END_MARK.split(" " + w, 1) for w in new]
         runs = list({p for part in parts for p in part if p}.difference(self.runs))
         self.runs.update(zip(runs, self._encode(runs)))
