@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Reference lists (stop terms, lexicons) are broadcast only after their row
-# count is checked against this bound; bigger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
+# Reference lists (stop terms, lexicons) are broadcast only after their size is
+# checked against this bound; bigger ones take a shuffle join.
+BROADCAST_MAX_BYTES = 64 << 20
+ROW_BYTES = 32  # what a row takes besides its text
 
 
 def newest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -25,22 +26,21 @@ def newest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
             .select(*keys, "_v.*"))
 
 
-def lookup(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+def lookup(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
            rows_of: DataFrame | None = None) -> DataFrame:
-    """Broadcast a reference list whose row count is proven small.
+    """Broadcast a reference list whose size is proven small.
 
-    The count is a cheap job on a small table, taken once per source table:
-    pass ``rows_of`` when ``small`` is a projection of it. Past the bound the
-    list stays an ordinary join side and Spark picks a shuffle join.
+    The size is a cheap job on a small table, taken once per source table: pass
+    ``rows_of`` when ``small`` is a projection of it. Past the bound the list stays an
+    ordinary join side and Spark picks a shuffle join.
     """
     source = rows_of if rows_of is not None else small
-    rows = getattr(source, "_litmine_rows", None)
-    if rows is None:
-        rows = source.count()
-        source._litmine_rows = rows
-    if rows <= max_rows:
-        return F.broadcast(small)
-    return small
+    size = getattr(source, "_litmine_bytes", None)
+    if size is None:
+        row = F.octet_length(F.to_json(F.struct(*source.columns))) + ROW_BYTES
+        size = source.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+        source._litmine_bytes = size
+    return F.broadcast(small) if size <= max_bytes else small
 
 
 def positions(df: DataFrame, group: str, rank_col: str, tie_col: str,

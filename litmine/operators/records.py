@@ -53,9 +53,8 @@ def label_expr(symbol: Column, gene_id: Column) -> Column:
 
 
 def genes_without_papers(gene_records: DataFrame, gene_links: DataFrame) -> DataFrame:
-    linked = gene_links.where(F.col("link_name") == PUBMED_LINKS).select("gene_id")
     return (gene_records.select("gene_id").distinct()
-            .join(linked, "gene_id", "left_anti"))
+            .join(linked_genes(gene_links), "gene_id", "left_anti"))
 
 
 # --------------------------------------------------------------- papers
@@ -156,7 +155,8 @@ def gene_literature(genes: DataFrame, gene_links: DataFrame, articles: DataFrame
     """First ``k`` papers of each gene with title and first abstract section;
     a link to an undelivered article keeps its row with '' and ''."""
     links = selected_links(gene_links, k).join(genes, "gene_id", "left_semi")
-    papers = newest_articles(articles, ("title", "abstract"))
+    ids = links.select(F.col("paper_id").alias("pmid")).distinct()
+    papers = newest_articles(articles.join(ids, "pmid", "left_semi"), ("title", "abstract"))
     return (links.join(papers, "paper_id", "left")
             .select("gene_id", "link_pos", "paper_id",
                     F.coalesce("title", F.lit("")).alias("title"),

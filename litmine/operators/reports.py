@@ -126,22 +126,21 @@ def disease_year_trend(disease_mentions: DataFrame, papers_with_year: DataFrame)
             .groupBy("disease", "pub_year").agg(F.count(F.lit(1)).alias("n_papers")))
 
 
-def approx_distinct_keywords(gene_links: DataFrame, newest_keywords: DataFrame,
-                             rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keywords over all current links.
+def distinct_keywords(gene_links: DataFrame, newest_keywords: DataFrame) -> DataFrame:
+    """Distinct keywords over all current links of each gene.
 
-    Sketches merge map-side, so the most linked gene costs one sketch per map
-    task; the relative standard deviation keeps estimates well inside 5%.
+    The count is exact: a gene has few keywords, and (gene, keyword) pairs are made
+    distinct map-side and spread over the shuffle by both.
     """
     links = current_fetch_rows(gene_links).select("gene_id", "paper_id")
     kw = (newest_keywords.select("paper_id", F.explode("keywords").alias("kw"))
           .select("paper_id", F.trim(F.lower("kw")).alias("kw"))
           .where(F.col("kw").isNotNull() & (F.col("kw") != "")))
-    est = (links.join(kw, "paper_id")
-           .groupBy("gene_id").agg(F.approx_count_distinct("kw", rsd).alias("_e")))
+    found = (links.join(kw, "paper_id").select("gene_id", "kw").distinct()
+             .groupBy("gene_id").agg(F.count(F.lit(1)).alias("_n")))
     genes = (gene_links.where(F.col("link_name") == PUBMED_LINKS).select("gene_id").distinct())
-    return (genes.join(est, "gene_id", "left")
-            .select("gene_id", F.coalesce("_e", F.lit(0)).cast("double").alias("est_distinct")))
+    return (genes.join(found, "gene_id", "left")
+            .select("gene_id", F.coalesce("_n", F.lit(0)).cast("double").alias("est_distinct")))
 
 
 def top_lemmas_by_papers(lemmas: DataFrame, k: int = 100) -> DataFrame:

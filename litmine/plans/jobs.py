@@ -79,7 +79,8 @@ def fetch_gene_literature(spark: SparkSession, folder: str) -> DataFrame:
     known genes without papers are written beside it as reports."""
     t = Tables(spark, folder)
     out = run_folder(spark, "fetch_gene_literature")
-    validated = records.validate_requests(t.gene_requests, t.gene_records)
+    records.validate_requests(t.gene_requests, t.gene_records).write.parquet(f"{out}/requests")
+    validated = spark.read.parquet(f"{out}/requests")
     validated.where(~F.col("known")).write.parquet(f"{out}/unknown_requests")
     known = _known(t)
     (known.join(records.linked_genes(t.gene_links), "gene_id", "left_anti")
@@ -222,9 +223,9 @@ def unconfirmed_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct keywords over all of each gene's current links."""
+    """Number of distinct keywords over all of each gene's current links."""
     t = Tables(spark, folder)
-    return reports.approx_distinct_keywords(
+    return reports.distinct_keywords(
         t.gene_links, records.newest_articles(t.articles, ("keywords",)))
 
 
@@ -363,6 +364,9 @@ def disease_gene_index(spark: SparkSession, folder: str) -> DataFrame:
 def confirmed_pair_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Per confirmed gene-disease pair, supporting selected papers and best link."""
     m = _all_genes(spark, folder)
+    pool = f"{run_folder(spark, 'confirmed_pair_evidence')}/pool"
+    m.pool.write.parquet(pool)  # both sides use it; the text stages run once
+    m.pool = spark.read.parquet(pool)
     return reports.confirmed_pair_evidence(m.confirmed, m.pool)
 
 
@@ -385,7 +389,8 @@ def mine_gene_diseases(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     out = run_folder(spark, "mine_gene_diseases")
-    validated = records.validate_requests(t.gene_requests, t.gene_records)
+    records.validate_requests(t.gene_requests, t.gene_records).write.parquet(f"{out}/requests")
+    validated = spark.read.parquet(f"{out}/requests")
     validated.where(~F.col("known")).write.parquet(f"{out}/unknown_requests")
     known = validated.where(F.col("known")).select("gene_id").distinct()
     (known.join(records.linked_genes(t.gene_links), "gene_id", "left_anti")

@@ -105,12 +105,16 @@ class LiteratureMining:
         return reports.term_weights(self.lists)
 
     def materialize(self, folder: str) -> "LiteratureMining":
-        """Write candidates and confirmations once to ``folder`` (a shared run
-        folder) and read them back, before several outputs use them.
+        """Write selected links, candidates and confirmations once to ``folder`` (a
+        shared run folder) and read them back, before several outputs use them.
 
         This cuts lineage the way a reliable checkpoint does, but computes the
         text stages once: a checkpoint of an uncached plan runs it twice.
         """
+        self.selected.write.parquet(f"{folder}/selected")
+        self.selected = self.t.spark.read.parquet(f"{folder}/selected")
+        for name in ("papers", "docs", "mentions", "pool", "candidates"):
+            self.__dict__.pop(name, None)
         self.candidates.write.mode("overwrite").parquet(f"{folder}/candidates")
         self.candidates = self.t.spark.read.parquet(f"{folder}/candidates")
         self.__dict__.pop("confirmed", None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,21 +41,18 @@ def build_session(master: str | None = None, app_name: str = "litmine",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from the running session; a job never invents a machine-local path.
+    Read from the running session. Only a local session, whose driver and tasks are one
+    process, gets a temporary folder when none is set; on a cluster that is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if not root:
-        # the warehouse is the other folder every cluster names as shared
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "no checkpoint folder: set spark.checkpoint.dir to a shared path")
-        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_litmine_checkpoints")
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a path that the "
+                               "driver and all executors share")
+        root = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 

@@ -18,11 +18,12 @@ def read_curated_tsv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are picked by header name, never by position, so extra or
     reordered columns in the export do not shift values; every value is read
-    as text first (ids keep their padding) and then cast to the declared type.
+    as text first (ids keep their padding) and then cast to the declared type; a
+    malformed number becomes null.
     """
     raw = spark.read.option("header", True).option("sep", "\t").option("quote", "\u0000") \
         .csv(path)
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
                         for f in schemas.CURATED_ASSOCIATIONS.fields])
 
 
@@ -33,11 +34,8 @@ def read_stop_terms_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.col("Name").cast("string").alias("Name"))
 
 
-# PubMed article XML as read with a declared schema. Text fields are strings,
-# so inline markup such as <i> stays inside the title instead of being parsed
-# out; structured abstracts keep their section label attribute.
-_TEXT_WITH_LABEL = T.StructType([
-    T.StructField("_Label", T.StringType()), T.StructField("_VALUE", T.StringType())])
+# PubMed article XML as read with a declared schema. Title and abstract are strings,
+# so inline markup such as <i> stays inside them instead of being parsed out.
 PUBMED_XML = T.StructType([
     T.StructField("MedlineCitation", T.StructType([
         T.StructField("PMID", T.LongType()),
@@ -51,8 +49,7 @@ PUBMED_XML = T.StructType([
                     T.StructField("PubDate", T.StructType([
                         T.StructField("Year", T.IntegerType())]))]))])),
             T.StructField("ArticleTitle", T.StringType()),
-            T.StructField("Abstract", T.StructType([
-                T.StructField("AbstractText", T.ArrayType(_TEXT_WITH_LABEL))])),
+            T.StructField("Abstract", T.StringType()),
             T.StructField("Language", T.StringType())])),
         T.StructField("KeywordList", T.StructType([
             T.StructField("Keyword", T.ArrayType(T.StringType()))]))])),
@@ -62,8 +59,8 @@ PUBMED_XML = T.StructType([
 def read_pubmed_xml(spark: SparkSession, path: str, batch: str | None = None) -> DataFrame:
     """Article records from PubMed XML files, one row per ``PubmedArticle``.
 
-    ``batch`` names the update file; by default it is the file name without
-    its extension. The revision time is the record's DateRevised day.
+    ``batch`` names the update file; by default it is the file name up to
+    its first dot. The revision time is the record's DateRevised day.
     """
     raw = (spark.read.format("xml").option("rowTag", "PubmedArticle")
            .option("valueTag", "_VALUE").option("attributePrefix", "_")
@@ -75,9 +72,14 @@ def read_pubmed_xml(spark: SparkSession, path: str, batch: str | None = None) ->
     revised = F.make_timestamp_ntz(day["Year"], day["Month"], day["Day"],
                                    F.lit(0), F.lit(0), F.lit(0))
     batch_col = F.lit(batch) if batch is not None else F.regexp_extract(
-        F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
-    sections = F.transform(art["Abstract"]["AbstractText"],
-                           lambda s: F.struct(s["_Label"].alias("label"), s["_VALUE"].alias("text")))
+        F.input_file_name(), r"([^/.]+)[^/]*$", 1)
+    # each section is an AbstractText element, perhaps with a label attribute
+    section = r"(?s)<AbstractText((?:\s[^>]*)?)>(.*?)</AbstractText>"
+    sections = F.transform(
+        F.regexp_extract_all(art["Abstract"], F.lit(section), F.lit(0)),
+        lambda s: F.struct(
+            F.nullif(F.regexp_extract(F.regexp_extract(s, section, 1), r'\sLabel="([^"]*)"', 1), F.lit("")).alias("label"),
+            F.regexp_extract(s, section, 2).alias("text")))
     return spark.createDataFrame([], schemas.ARTICLES).unionByName(raw.select(
         mc["PMID"].alias("pmid"), revised.alias("revised_at"), batch_col.alias("batch"),
         art["ArticleTitle"].alias("title"), sections.alias("abstract"),

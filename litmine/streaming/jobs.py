@@ -1,8 +1,13 @@
-"""Upsert jobs of (spark, folder): merge the raw tables into stored tables."""
+"""Upsert jobs of (spark, folder): merge the raw tables into stored tables.
+
+Each job starts a new stored table and delivers the raw rows in two merges: the
+batches, or fetch days, fall to one or the other by a hash, so that older and newer
+versions of a record arrive in either order.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.session import run_folder
@@ -10,21 +15,27 @@ from litmine.sources.tables import Tables
 from litmine.streaming import tables as stored
 
 
+def _in_two(merge, rows: DataFrame, delivery: Column, job: str) -> DataFrame:
+    spark = rows.sparkSession
+    store = run_folder(spark, job)
+    first = F.coalesce(F.crc32(delivery.cast("string")) % 2 == 0, F.lit(True))
+    merge(spark, rows.where(first), store)
+    return merge(spark, rows.where(~first), store)
+
+
 def upsert_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every update batch of the article table into a new paper table."""
-    store = run_folder(spark, "upsert_articles")
-    return stored.upsert_articles(spark, Tables(spark, folder).articles, store)
+    """Merge all update batches of the article table into a new paper table."""
+    return _in_two(stored.upsert_articles, Tables(spark, folder).articles, F.col("batch"),
+                   "upsert_articles")
 
 
 def upsert_gene_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge gene records, grouped by fetch day, into a new profile table."""
-    store = run_folder(spark, "upsert_gene_profiles")
-    recs = Tables(spark, folder).gene_records
-    return stored.upsert_gene_profiles(spark, recs, store, F.to_date("fetched_at"))
+    """Merge all gene records into a new profile table."""
+    return _in_two(stored.upsert_gene_profiles, Tables(spark, folder).gene_records,
+                   F.to_date("fetched_at"), "upsert_gene_profiles")
 
 
 def refresh_gene_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply link results, grouped by fetch day, to a new stored link table."""
-    store = run_folder(spark, "refresh_gene_links")
-    links = Tables(spark, folder).gene_links
-    return stored.refresh_gene_links(spark, links, store, F.to_date("fetched_at"))
+    """Merge all link results into a new link table."""
+    return _in_two(stored.refresh_gene_links, Tables(spark, folder).gene_links,
+                   F.to_date("fetched_at"), "refresh_gene_links")

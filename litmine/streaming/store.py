@@ -1,68 +1,64 @@
-"""Change logs with idempotent writes and newest-wins views.
+"""Stored tables that hold the current rows and nothing else.
 
-A stored table is a folder of change partitions, one per applied batch or
-stream epoch, only ever appended to. A partition that is already present is
-never written again, so a replayed epoch or re-applied batch leaves the table
-as it was, and a write that died before its job commit left nothing behind. The current table is the
-newest version of each key over all partitions; since "newest wins" does
-not depend on arrival order, neither does the result.
+A table is a folder of complete versions. Merging writes the old rows and the new
+ones, resolved to the current ones, as the next version; readers take the last version
+that was written to its end. Nothing depends on which rows came before: merging rows
+again, in another order or grouping, or after a write that broke off, leads to the
+same table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
+import uuid
+from collections.abc import Callable
 
-def _present(spark: SparkSession, folder: str, part_col: str) -> set[str]:
-    """Partition values already committed in ``folder`` (one per batch or epoch)."""
-    try:
-        rows = spark.read.parquet(folder).select(part_col).distinct().collect()
-    except AnalysisException:
-        return set()
-    return {str(r[0]) for r in rows}
+from pyspark.sql import DataFrame, SparkSession
 
 
-class PartitionLog:
-    """Append-only writer of one change-log folder.
+class CurrentTable:
+    """One stored table with a single writer.
 
-    The committed partition values are listed once, when the writer is first
-    used, and tracked from then on, so a stream does not list its log at
-    every epoch.
+    ``current`` takes all rows seen for some keys and returns those that count now.
     """
 
-    def __init__(self, folder: str, part_col: str = "epoch"):
-        self.folder, self.part_col = folder, part_col
-        self._present: set[str] | None = None
-
-    def write(self, df: DataFrame, value) -> None:
-        """Append ``df`` as partition ``value`` unless it is already committed."""
-        if self._present is None:
-            self._present = _present(df.sparkSession, self.folder, self.part_col)
-        if str(value) in self._present:
-            return
-        (df.withColumn(self.part_col, F.lit(str(value)))
-         .write.mode("append").partitionBy(self.part_col).parquet(self.folder))
-        self._present.add(str(value))
-
-
-def write_partition(df: DataFrame, folder: str, part_col: str, value) -> None:
-    """Append ``df`` as partition ``part_col=value`` unless it is already there."""
-    PartitionLog(folder, part_col).write(df, value)
-
-
-def write_partitions(df: DataFrame, folder: str, part_col: str) -> None:
-    """Append the partitions of ``df`` that ``folder`` does not hold yet."""
-    present = _present(df.sparkSession, folder, part_col)
-    if present:
-        df = df.where(~F.col(part_col).isin(sorted(present)))
-    df.write.mode("append").partitionBy(part_col).parquet(folder)
-
-
-def read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All partitions of a change log; an empty frame before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: str,
+                 current: Callable[[DataFrame], DataFrame]):
+        self.spark, self.folder, self.schema, self.current = spark, folder, schema, current
+        self._made: list[str] = []
+
+    def _path(self, name: str = ""):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+
+    def _files(self):
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[str]:
+        """Names of the versions that were written to their end, oldest first."""
+        files = self._files()
+        if not files.exists(self._path()):
+            return []
+        names = [f.getPath().getName() for f in files.listStatus(self._path())]
+        return sorted(n for n in names if files.exists(self._path(f"{n}/_SUCCESS")))
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first merge."""
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{versions[-1]}")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Fold ``rows`` into the table.
+
+        Of the versions that this object has written, the last two stay, so a reader
+        of the one before isn't cut off.
+        """
+        versions = self.versions()
+        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
+        name = f"{number:08d}-{uuid.uuid4().hex}"
+        merged = self.read().unionByName(rows.select(*self.read().columns))
+        self.current(merged).write.parquet(f"{self.folder}/{name}")
+        self._made.append(name)
+        for old in self._made[:-2]:
+            self._files().delete(self._path(old), True)
+        self._made = self._made[-2:]

@@ -1,83 +1,62 @@
 """Structured Streaming jobs over landing folders of Parquet files.
 
-Each job reads its folder as a file stream, keeps per-key state in Spark's
-checkpointed state store, and writes every micro-batch into its own epoch
-partition through ``foreachBatch``. A restarted query replays an unfinished
-epoch into the same partition, so each row lands exactly once. No watermark
-is set: late rows are merged by "newest wins", never dropped.
+Each micro-batch is merged into a stored table of current rows. A restarted query
+replays an unfinished micro-batch, and merging rows again changes nothing, so nothing
+is lost or doubled. The streams keep no state of their own, and no watermark drops late
+rows: whatever arrives late loses against newer rows in the table.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine import schemas
 from litmine.operators import corpus, entities, records
-from litmine.operators.common import newest, positions
+from litmine.operators.common import newest
 from litmine.plans.mining import LiteratureMining
 from litmine.sources.tables import Tables
-from litmine.streaming.store import PartitionLog, read_log
-from litmine.streaming.tables import paper_versions
-
-MENTION_LOG = ("paper_id bigint, revised_at timestamp_ntz, start int, mention string, "
-               "label string, epoch string")
-VERSION_LOG = "paper_id bigint, revised_at timestamp_ntz, epoch string"
-PAPER_LOG = ("paper_id bigint, revised_at timestamp_ntz, batch string, title string, "
-             "abstract string, epoch string")
-LINK_LOG = "gene_id bigint, paper_id bigint, fetched_at timestamp_ntz, link_rank int, epoch string"
-ANSWER_LOG = ("request_id bigint, known boolean, gene_id bigint, match_pct double, "
-              "distinct_match_pct double, epoch string")
-RATE_LOG = "gene_id bigint, match_pct double, distinct_match_pct double, epoch string"
-
-
-def _run(stream: DataFrame, sink, state: str, output_mode: str = "update") -> None:
-    """Run ``stream`` over everything available now, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+from litmine.streaming.store import CurrentTable
+from litmine.streaming.tables import (link_store, literature_links, paper_store, paper_versions,
+                                      ranked_links)
+
+MENTIONS = ("paper_id bigint, revised_at timestamp_ntz, "
+            "mentions array<struct<start: int, mention: string, label: string>>")
+RATES = "gene_id bigint, match_pct double, distinct_match_pct double"
+ANSWERS = ("request_id bigint, known boolean, gene_id bigint, match_pct double, "
+           "distinct_match_pct double")
+
+
+def _run(spark: SparkSession, landing: str, schema, files_per_batch: int, state: str,
+         sink: Callable[[DataFrame], None]) -> None:
+    """Hand everything available now to ``sink``, batch by batch, then stop."""
+    source = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    query = (source.writeStream.foreachBatch(lambda batch, _: sink(batch))
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _source(spark: SparkSession, landing: str, schema, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-
-
-def _newest_papers(src: DataFrame) -> DataFrame:
-    """Streaming state: the newest version seen so far of each pmid."""
-    return newest(paper_versions(src), ["paper_id"], "revised_at")
-
-
 def stream_articles(spark: SparkSession, landing: str, state: str,
                     files_per_batch: int = 1) -> DataFrame:
     """Keep the paper table current from a stream of article records."""
-    src = _source(spark, landing, schemas.ARTICLES, files_per_batch)
-    log = PartitionLog(f"{state}/log")
-    _run(_newest_papers(src), log.write, state)
-    log = read_log(spark, f"{state}/log", PAPER_LOG).drop("epoch")
-    return newest(log, ["paper_id"], "revised_at").select(
-        "paper_id", "title", "abstract", "revised_at", "batch")
+    table = paper_store(spark, f"{state}/papers")
+    _run(spark, landing, schemas.ARTICLES, files_per_batch, state,
+         lambda batch: table.merge(paper_versions(batch)))
+    return table.read()
 
 
 def stream_gene_links(spark: SparkSession, landing: str, state: str,
                       files_per_batch: int = 1) -> DataFrame:
-    """Keep each gene's current links from a stream of link results.
-
-    State per (gene, paper): the newest fetch listing it and its rank there.
-    A paper is current when that fetch is the gene's newest.
-    """
-    src = (_source(spark, landing, schemas.GENE_LINKS, files_per_batch)
-           .where(F.col("link_name") == records.PUBMED_LINKS))
-    per_paper = newest(src.select("gene_id", "paper_id", "fetched_at", "link_rank"),
-                       ["gene_id", "paper_id"], "fetched_at")
-    _run(per_paper, PartitionLog(f"{state}/log").write, state)
-    log = read_log(spark, f"{state}/log", LINK_LOG).drop("epoch")
-    cur_paper = newest(log, ["gene_id", "paper_id"], "fetched_at")
-    latest = cur_paper.groupBy("gene_id").agg(F.max("fetched_at").alias("fetched_at"))
-    cur = cur_paper.join(latest, ["gene_id", "fetched_at"], "left_semi")
-    return positions(cur, "gene_id", "link_rank", "paper_id", "link_pos").select(
-        "gene_id", "paper_id", "link_rank", "link_pos", "fetched_at")
+    """Keep each gene's current links from a stream of link results."""
+    table = link_store(spark, f"{state}/links")
+    _run(spark, landing, schemas.GENE_LINKS, files_per_batch, state,
+         lambda batch: table.merge(literature_links(batch)))
+    return ranked_links(table.read())
 
 
 def stream_paper_mentions(spark: SparkSession, landing: str, state: str,
@@ -85,55 +64,48 @@ def stream_paper_mentions(spark: SparkSession, landing: str, state: str,
                           files_per_batch: int = 1) -> DataFrame:
     """Keep every paper's entity mentions current from a stream of articles.
 
-    Each epoch re-extracts the papers whose newest version changed and logs
-    their mentions under that version; the view keeps only the mentions of
-    each paper's newest version, so older mentions are replaced.
+    A paper's mentions are stored in one row with its revision, so a newer revision
+    replaces them even if it mentions nothing.
     """
-    src = _source(spark, landing, schemas.ARTICLES, files_per_batch)
-    mention_log = PartitionLog(f"{state}/mentions")
-    version_log = PartitionLog(f"{state}/versions")
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        docs = corpus.assemble_documents(batch, word_lexicon)
-        found = entities.extract_entities(docs, entity_lexicon)
-        versions = batch.select("paper_id", "revised_at")
-        mention_log.write(found.join(versions, "paper_id"), epoch)
-        version_log.write(versions, epoch)
-
-    _run(_newest_papers(src), sink, state)
-    versions = read_log(spark, f"{state}/versions", VERSION_LOG)
-    latest = versions.groupBy("paper_id").agg(F.max("revised_at").alias("revised_at"))
-    mentions = read_log(spark, f"{state}/mentions", MENTION_LOG)
-    return (mentions.join(latest, ["paper_id", "revised_at"], "left_semi")
-            .select("paper_id", "start", "mention", "label").distinct())
+    table = CurrentTable(spark, f"{state}/mentions", MENTIONS,
+                         lambda rows: newest(rows, ["paper_id"], "revised_at"))
+
+    def sink(batch: DataFrame) -> None:
+        papers = newest(paper_versions(batch), ["paper_id"], "revised_at").persist()
+        try:
+            found = entities.extract_entities(corpus.assemble_documents(papers, word_lexicon),
+                                              entity_lexicon)
+            own = found.groupBy("paper_id").agg(
+                F.collect_set(F.struct(F.col("start").cast("int").alias("start"), "mention", "label"))
+                .alias("mentions"))
+            table.merge(papers.select("paper_id", "revised_at").join(own, "paper_id", "left"))
+        finally:
+            papers.unpersist()
+
+    _run(spark, landing, schemas.ARTICLES, files_per_batch, state, sink)
+    return table.read().select("paper_id", F.explode("mentions").alias("m")).select(
+        "paper_id", "m.start", "m.mention", "m.label")
 
 
 def stream_gene_requests(spark: SparkSession, landing: str, state: str,
                          tables: Tables, files_per_batch: int = 1) -> DataFrame:
     """Answer a stream of gene requests with each gene's match rates.
 
-    Rates of a gene are mined the first time it is requested and kept in a
-    rate log, so later requests of the same gene reuse them.
+    Rates of a gene are mined when it is first requested and kept for later requests.
+    Each request is answered once, however often it is delivered.
     """
-    src = _source(spark, landing, schemas.GENE_REQUESTS, files_per_batch)
-    rate_log = PartitionLog(f"{state}/rates")
-    answer_log = PartitionLog(f"{state}/answers")
-
-    def sink(batch: DataFrame, epoch: int) -> None:
-        checked = records.validate_requests(batch, tables.gene_records)
+    rates = CurrentTable(spark, f"{state}/rates", RATES, lambda r: r.dropDuplicates(["gene_id"]))
+    answers = CurrentTable(spark, f"{state}/answers", ANSWERS,
+                           lambda r: r.dropDuplicates(["request_id"]))
+
+    def sink(batch: DataFrame) -> None:
+        run = f"{state}/runs/{uuid.uuid4().hex}"
+        records.validate_requests(batch, tables.gene_records).write.parquet(f"{run}/requests")
+        checked = spark.read.parquet(f"{run}/requests")
         known = checked.where(F.col("known")).select("gene_id").distinct()
-        # a replayed epoch recomputes its own genes rather than trusting them
-        cached = read_log(spark, f"{state}/rates", RATE_LOG).where(F.col("epoch") != str(epoch))
-        new = known.join(cached.select("gene_id"), "gene_id", "left_anti").checkpoint()
-        mined = LiteratureMining(tables, new).rates.select(
-            "gene_id", "match_pct", "distinct_match_pct")
-        rate_log.write(mined, epoch)
-        rates = read_log(spark, f"{state}/rates", RATE_LOG).drop("epoch") \
-            .dropDuplicates(["gene_id"])
-        answers = checked.join(rates, "gene_id", "left").select(
-            "request_id", "known", "gene_id", "match_pct", "distinct_match_pct")
-        answer_log.write(answers, epoch)
-
-    _run(src, sink, state, output_mode="append")
-    return (read_log(spark, f"{state}/answers", ANSWER_LOG).drop("epoch")
-            .dropDuplicates(["request_id"]))
+        new = known.join(rates.read().select("gene_id"), "gene_id", "left_anti")
+        rates.merge(LiteratureMining(tables, new).materialize(run).rates)
+        answers.merge(checked.join(rates.read(), "gene_id", "left"))
+
+    _run(spark, landing, schemas.GENE_REQUESTS, files_per_batch, state, sink)
+    return answers.read()

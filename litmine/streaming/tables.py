@@ -1,20 +1,18 @@
-"""Upserted tables: papers, gene profiles and current gene links."""
+"""Stored tables kept current by merging: papers, gene profiles and gene links."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.operators.common import newest, positions
 from litmine.operators.records import PUBMED_LINKS, nomenclature_text
-from litmine.streaming.store import read_log, write_partitions
+from litmine.streaming.store import CurrentTable
 
-PAPER_LOG = ("paper_id bigint, revised_at timestamp_ntz, batch string, title string, "
-             "abstract string, applied string")
-PROFILE_LOG = ("gene_id bigint, symbol string, full_name string, taxonomy string, "
-               "fetched_at timestamp_ntz, applied string")
-LINK_LOG = ("gene_id bigint, paper_id bigint, fetched_at timestamp_ntz, link_rank int, "
-            "applied string")
+PAPERS = ("paper_id bigint, title string, abstract string, revised_at timestamp_ntz, batch string")
+PROFILES = ("gene_id bigint, symbol string, full_name string, taxonomy string, "
+            "fetched_at timestamp_ntz")
+LINKS = "gene_id bigint, paper_id bigint, link_rank int, fetched_at timestamp_ntz"
 
 
 def paper_versions(articles: DataFrame) -> DataFrame:
@@ -26,84 +24,62 @@ def paper_versions(articles: DataFrame) -> DataFrame:
         .alias("abstract"))
 
 
-def current_papers(spark: SparkSession, store: str) -> DataFrame:
-    log = read_log(spark, f"{store}/log", PAPER_LOG).drop("applied")
-    return newest(log, ["paper_id"], "revised_at").select(
-        "paper_id", "title", "abstract", "revised_at", "batch")
+def paper_store(spark: SparkSession, store: str) -> CurrentTable:
+    """The newest revision of each paper."""
+    return CurrentTable(spark, store, PAPERS, lambda rows: newest(rows, ["paper_id"], "revised_at"))
 
 
 def upsert_articles(spark: SparkSession, articles: DataFrame, store: str) -> DataFrame:
-    """Merge article update batches into the paper table at ``store``.
-
-    Each update batch becomes one log partition named after it; a batch whose
-    partition exists is already applied and is skipped, so reruns change
-    nothing and a restart picks up exactly the batches still missing. Within
-    a batch only the newest version per pmid is kept.
-    """
-    applied = (read_log(spark, f"{store}/log", PAPER_LOG)
-               .select(F.col("applied").alias("batch")).distinct())
-    pending = articles.join(applied, "batch", "left_anti")
-    per_batch = newest(paper_versions(pending).withColumn("applied", F.col("batch")),
-                       ["applied", "paper_id"], "revised_at")
-    write_partitions(per_batch.select(*[c.split()[0] for c in PAPER_LOG.split(", ")]),
-                     f"{store}/log", "applied")
-    return current_papers(spark, store)
+    """Merge article records into the paper table at ``store``; the newest revision wins."""
+    table = paper_store(spark, store)
+    table.merge(paper_versions(articles))
+    return table.read()
 
 
-def profile_rows(gene_records: DataFrame, *extra: str) -> DataFrame:
+def profile_rows(gene_records: DataFrame) -> DataFrame:
     return gene_records.select(
-        *extra, "gene_id",
+        "gene_id",
         nomenclature_text(F.col("properties"), "Official Symbol").alias("symbol"),
         nomenclature_text(F.col("properties"), "Official Full Name").alias("full_name"),
         F.coalesce(F.col("taxname"), F.lit(" ")).alias("taxonomy"),
         "fetched_at")
 
 
-def current_profiles(spark: SparkSession, store: str) -> DataFrame:
-    log = read_log(spark, f"{store}/log", PROFILE_LOG).drop("applied")
-    return newest(log, ["gene_id"], "fetched_at")
+def upsert_gene_profiles(spark: SparkSession, gene_records: DataFrame, store: str) -> DataFrame:
+    """Merge gene records into the profile table at ``store``; the newest fetch wins."""
+    table = CurrentTable(spark, store, PROFILES, lambda rows: newest(rows, ["gene_id"], "fetched_at"))
+    table.merge(profile_rows(gene_records))
+    return table.read()
 
 
-def upsert_gene_profiles(spark: SparkSession, gene_records: DataFrame, store: str,
-                         group: Column) -> DataFrame:
-    """Merge incoming gene records, grouped by ``group``, into the profile table.
+def _current_fetches(rows: DataFrame) -> DataFrame:
+    """Links that each gene's newest fetch lists, once each."""
+    latest = rows.groupBy("gene_id").agg(F.max("fetched_at").alias("fetched_at"))
+    return (rows.join(latest, ["gene_id", "fetched_at"], "left_semi")
+            .dropDuplicates(["gene_id", "paper_id"]))
 
-    A group already present in the log is skipped; the newest fetch per gene
-    wins whatever the grouping and order of arrival.
-    """
-    incoming = gene_records.withColumn("applied", group.cast("string"))
-    applied = (read_log(spark, f"{store}/log", PROFILE_LOG)
-               .select("applied").distinct())
-    pending = incoming.join(applied, "applied", "left_anti")
-    per_group = newest(profile_rows(pending, "applied"), ["applied", "gene_id"], "fetched_at")
-    write_partitions(per_group.select("gene_id", "symbol", "full_name", "taxonomy",
-                                      "fetched_at", "applied"), f"{store}/log", "applied")
-    return current_profiles(spark, store)
 
+def link_store(spark: SparkSession, store: str) -> CurrentTable:
+    """The links of each gene's newest fetch."""
+    return CurrentTable(spark, store, LINKS, _current_fetches)
 
-def current_gene_links(spark: SparkSession, store: str) -> DataFrame:
-    """Each gene's papers of its newest fetch, ranked by (link_rank, paper_id).
 
-    The log keeps, per (gene, paper), the newest fetch that listed it; a paper
-    is current when that fetch is also the gene's newest.
-    """
-    log = read_log(spark, f"{store}/log", LINK_LOG).drop("applied")
-    per_paper = newest(log, ["gene_id", "paper_id"], "fetched_at")
-    latest = per_paper.groupBy("gene_id").agg(F.max("fetched_at").alias("fetched_at"))
-    cur = per_paper.join(latest, ["gene_id", "fetched_at"], "left_semi")
-    return positions(cur, "gene_id", "link_rank", "paper_id", "link_pos").select(
+def literature_links(gene_links: DataFrame) -> DataFrame:
+    return (gene_links.where(F.col("link_name") == PUBMED_LINKS)
+            .select("gene_id", "paper_id", "link_rank", "fetched_at"))
+
+
+def ranked_links(links: DataFrame) -> DataFrame:
+    return positions(links, "gene_id", "link_rank", "paper_id", "link_pos").select(
         "gene_id", "paper_id", "link_rank", "link_pos", "fetched_at")
 
 
-def refresh_gene_links(spark: SparkSession, gene_links: DataFrame, store: str,
-                       group: Column) -> DataFrame:
-    """Apply link results, grouped by ``group``, to the stored link table."""
-    incoming = (gene_links.where(F.col("link_name") == PUBMED_LINKS)
-                .withColumn("applied", group.cast("string")))
-    applied = read_log(spark, f"{store}/log", LINK_LOG).select("applied").distinct()
-    pending = incoming.join(applied, "applied", "left_anti")
-    per_group = newest(pending.select("applied", "gene_id", "paper_id", "fetched_at", "link_rank"),
-                       ["applied", "gene_id", "paper_id"], "fetched_at")
-    write_partitions(per_group.select("gene_id", "paper_id", "fetched_at", "link_rank", "applied"),
-                     f"{store}/log", "applied")
-    return current_gene_links(spark, store)
+def refresh_gene_links(spark: SparkSession, gene_links: DataFrame, store: str) -> DataFrame:
+    """Merge link results into the link table at ``store``.
+
+    A newer fetch of a gene replaces all its older links. Links of one fetch may arrive
+    in several merges; those of an older fetch change nothing.
+    """
+    table = link_store(spark, store)
+    table.merge(literature_links(gene_links))
+    return ranked_links(table.read())

@@ -1,5 +1,6 @@
 """File sources round-trip into the same rows as the Parquet tables."""
 
+import gzip
 import tempfile
 
 from pyspark.sql import functions as F
@@ -120,3 +121,22 @@ def test_gene_xml_profiles(spark):
     assert (prof[207].symbol, prof[207].full_name, prof[207].taxonomy) == (
         "ABC1", "a made-up kinase", "Homo sapiens")
     assert (prof[208].symbol, prof[208].full_name, prof[208].taxonomy) == ("", "", "Mus musculus")
+
+
+MARKUP_XML = """<PubmedArticleSet><PubmedArticle><MedlineCitation><PMID>21</PMID>
+<DateRevised><Year>2024</Year><Month>5</Month><Day>2</Day></DateRevised>
+<Article><ArticleTitle>On <i>ABC1</i></ArticleTitle><Abstract>
+<AbstractText Label="AIM" NlmCategory="OBJECTIVE">Loss of <i>ABC1</i> causes lung <b>cancer</b> in mice.</AbstractText>
+<AbstractText>More.</AbstractText></Abstract></Article></MedlineCitation></PubmedArticle></PubmedArticleSet>
+"""
+
+
+def test_markup_stays_in_the_abstract(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a made-up record with inline markup, in a compressed update file
+    with gzip.open(f"{out}/upd0009.xml.gz", "wt") as fh:
+        fh.write(MARKUP_XML)
+    row = read_pubmed_xml(spark, out).first()
+    assert row.batch == "upd0009"
+    assert [(s.label, s.text) for s in row.abstract] == [
+        ("AIM", "Loss of <i>ABC1</i> causes lung <b>cancer</b> in mice."), (None, "More.")]

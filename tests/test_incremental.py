@@ -1,6 +1,7 @@
 """Upserts and streams: same final table whatever the order and replays."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ def _snapshot(df):
     return sorted((r.paper_id, r.title, r.abstract, r.batch) for r in df.collect())
 
 
-def test_upsert_articles_idempotent_and_matches_batch(spark):
-    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/papers"
-    arts = _articles(spark, ROWS)
+def _folder(name):
+    return f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/{name}"
+
+
+def test_upsert_articles_in_any_grouping(spark):
+    store, arts = _folder("papers"), _articles(spark, ROWS)
     first = _snapshot(stored.upsert_articles(spark, arts.where(F.col("batch") <= "upd0002"), store))
     assert first == [(1, "new one", "abs new one", "upd0002"), (2, "two", "abs two", "upd0001")]
     once = _snapshot(stored.upsert_articles(spark, arts, store))
@@ -39,23 +43,67 @@ def test_upsert_articles_idempotent_and_matches_batch(spark):
     assert (3, "", "abs None", "upd0003") in once
 
 
+def test_upsert_articles_resumes_in_the_middle_of_a_batch(spark):
+    store, arts = _folder("papers"), _articles(spark, ROWS)
+    stored.upsert_articles(spark, arts.where("pmid = 1"), store)  # half of each batch
+    assert _snapshot(stored.upsert_articles(spark, arts, store)) == _snapshot(records.paper_table(arts))
+
+
+def test_version_that_broke_off_is_ignored(spark):
+    store, arts = _folder("papers"), _articles(spark, ROWS)
+    want = _snapshot(stored.upsert_articles(spark, arts, store))
+    arts.where("pmid = 1").write.parquet(f"{store}/00000009-broken")
+    os.remove(f"{store}/00000009-broken/_SUCCESS")
+    assert _snapshot(stored.paper_store(spark, store).read()) == want
+    assert _snapshot(stored.upsert_articles(spark, arts.limit(0), store)) == want
+
+
+def test_only_the_last_own_versions_stay(spark):
+    table = stored.paper_store(spark, _folder("papers"))
+    for row in ROWS:
+        table.merge(stored.paper_versions(_articles(spark, [row])))
+    assert len(table.versions()) == 2
+    assert _snapshot(table.read()) == _snapshot(records.paper_table(_articles(spark, ROWS)))
+
+
+def test_upsert_gene_profiles_newest_fetch_wins(spark):
+    # made-up gene records: (gene, day, symbol)
+    def genes(*rows):
+        names = lambda s: [("Nomenclature", None, [("Official Symbol", s), ("Official Full Name", f"full {s}")])]
+        return spark.createDataFrame([(g, "live", None, names(s), T0 + dt.timedelta(days=d)) for g, d, s in rows],
+                                     schemas.GENE_RECORDS)
+    store = _folder("profiles")
+    stored.upsert_gene_profiles(spark, genes((1, 5, "NEW"), (2, 1, "TWO")), store)
+    got = stored.upsert_gene_profiles(spark, genes((1, 2, "OLD"), (3, 5, "THREE"), (2, 2, "TWO2")), store)
+    assert sorted((r.gene_id, r.symbol, r.full_name, r.taxonomy) for r in got.collect()) == [
+        (1, "NEW", "full NEW", " "), (2, "TWO2", "full TWO2", " "), (3, "THREE", "full THREE", " ")]
+
+
 def test_refresh_gene_links_newer_fetch_replaces(spark):
-    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/links"
+    store = _folder("links")
     rows = [(9, 10, 1, "gene_pubmed", T0), (9, 11, 2, "gene_pubmed", T0),
             (9, 12, 5, "gene_pubmed", T0 + dt.timedelta(days=9)),
             (9, 10, 1, "gene_pubmed", T0 + dt.timedelta(days=9)),
             (9, 13, 1, "gene_pubmed_rif", T0 + dt.timedelta(days=20)),
             (8, 14, 3, "gene_pubmed", T0)]
     links = spark.createDataFrame(rows, schemas.GENE_LINKS)
-    late = links.where(F.col("fetched_at") == T0)
-    stored.refresh_gene_links(spark, links.where(F.col("fetched_at") > T0), store,
-                              F.to_date("fetched_at"))
-    out = stored.refresh_gene_links(spark, late, store, F.to_date("fetched_at"))
-    got = sorted((r.gene_id, r.paper_id, r.link_rank, r.link_pos) for r in out.collect())
-    assert got == [(8, 14, 3, 1), (9, 10, 1, 1), (9, 12, 5, 2)]
-    want = sorted((r.gene_id, r.paper_id, r.link_rank, r.link_pos)
-                  for r in records.current_links(links).collect())
-    assert got == want
+    tell = lambda df: sorted((r.gene_id, r.paper_id, r.link_rank, r.link_pos) for r in df.collect())
+    # the new fetch first, then the old one, and each fetch in several parts of one day
+    for part in ("fetched_at > '2024-01-05' and paper_id = 12", "fetched_at < '2024-01-05' and gene_id = 9",
+                 "fetched_at > '2024-01-05' and paper_id <> 12", "gene_id = 8"):
+        out = stored.refresh_gene_links(spark, links.where(part), store)
+    assert tell(out) == [(8, 14, 3, 1), (9, 10, 1, 1), (9, 12, 5, 2)] == tell(records.current_links(links))
+
+
+def test_replayed_micro_batches_change_nothing(spark):
+    run, arts = _folder("run"), _articles(spark, ROWS)
+    arts.coalesce(1).write.parquet(f"{run}/landing")
+    # half of the rows reached the table before the query broke off
+    stored.upsert_articles(spark, arts.where("pmid <> 1"), f"{run}/state/papers")
+    got = streams.stream_articles(spark, f"{run}/landing", f"{run}/state")
+    assert _snapshot(got) == _snapshot(records.paper_table(arts))
+    again = streams.stream_articles(spark, f"{run}/landing", f"{run}/another", 1)
+    assert _snapshot(again) == _snapshot(got)
 
 
 def test_stream_articles_out_of_order(spark):

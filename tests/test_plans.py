@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from litmine.operators import candidates, corpus, records
+from litmine.operators import candidates, corpus, quality, records
 from litmine.plans import jobs
 from litmine.sources.tables import Tables
 from tests.conftest import data_dir
@@ -50,3 +50,30 @@ def test_candidates_do_not_depend_on_partitioning(spark):
         shuffled = pool.repartition(n).orderBy(F.rand(n))
         got = sorted(candidates.clean_candidates(shuffled, stops).collect())
         assert got == base
+
+
+def _exchanged(df) -> str:
+    """What the plan's shuffles carry."""
+    lines = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    return "\n".join(b for b in lines if " Exchange\n" in b)
+
+
+def test_texts_stay_out_of_the_quality_shuffles(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    for report, texts in ((quality.validate_articles(t.articles), ("abstract#", "title#", "keywords#")),
+                          (quality.validate_gene_records(t.gene_records), ("_summary#",))):
+        carried = _exchanged(report)
+        assert "Exchange" in carried and not any(text in carried for text in texts)
+
+
+def test_link_plans_shuffle_what_they_need(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    # linked genes are made distinct before they meet the gene records
+    plan = _plan(records.genes_without_papers(t.gene_records, t.gene_links))
+    assert plan.count("HashAggregate(keys=[gene_id") >= 4
+    # articles that no gene selected are dropped before texts are shuffled
+    genes = t.gene_records.select("gene_id").limit(3)
+    plan = _plan(records.gene_literature(genes, t.gene_links, t.articles))
+    newest = plan.index("max_by", plan.index("paper_id"))
+    assert "LeftSemi" in plan[newest:]
