@@ -27,7 +27,7 @@ from litmine.llm.tables import text_slices
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Without such a place, every space starts a piece of its own or with the next word.
 UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
-MAX_KNOWN = 400_000  # words, and as many pieces, remembered in a Python process
+MAX_KNOWN = 500_000  # words, and as many pieces, remembered in a Python process
 
 SHIFT = 32  # a pair of token ids a and b has the key a << SHIFT | b
 
@@ -119,52 +119,57 @@ class BytePairCodec:
         """Apply all merges to all pieces in rank order; the ids of each piece."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         bounds = np.concatenate([[0], np.cumsum(lengths + 1)])  # a -1 stands before each piece and at the end
-        ids = np.full(bounds[-1] + 1, -1)
+        ids = np.full(bounds[-1] + 1, -1, np.int32)
         ids[np.arange(lengths.sum()) + np.repeat(np.arange(len(pieces)), lengths) + 1] = self.byte_ids[
             np.frombuffer(b"".join(pieces), np.uint8)]
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
         places: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         queue: list[int] = []
         uneven: list[np.ndarray] = []
 
+        def pairs(at: np.ndarray) -> np.ndarray:
+            return ids[at].astype(np.int64) << SHIFT | ids[after[at]]
+
         def enter(at: np.ndarray) -> np.ndarray:
-            """List the mergeable pairs that start at these positions; returns all ranks."""
-            keys = ids[at] << SHIFT | ids[after[at]]
-            ranks = np.full(len(at), -1)
-            real = (ids[at] >= 0) & (ids[after[at]] >= 0)
-            ranks[real] = self._ranks(keys[real])
+            """List the mergeable pairs that start at these positions; returns those ranked below ``now``."""
+            at = at[(ids[at] >= 0) & (ids[after[at]] >= 0)]
+            keys = pairs(at)
+            ranks = self._ranks(keys)
             order = np.argsort(ranks, kind="stable")
             order = order[np.searchsorted(ranks[order], 0):]
-            cuts = np.flatnonzero(np.diff(ranks[order])) + 1
-            for some in np.split(order, cuts) if len(order) else ():
-                rank = int(ranks[some[0]])
+            at, keys, ranks = at[order], keys[order], ranks[order]
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(at)]
+            for a, b in zip(cuts, cuts[1:]) if len(at) else ():
+                rank = int(ranks[a])
                 if rank not in places:
                     places[rank] = []
                     heappush(queue, rank)
-                places[rank].append((at[some], keys[some]))
-            return ranks
+                places[rank].append((at[a:b], keys[a:b]))
+            return at[ranks < now]
 
-        enter(np.arange(len(ids) - 1))
+        now = 0
+        for start in range(0, len(ids) - 1, 1 << 18):
+            enter(np.arange(start, min(start + (1 << 18), len(ids) - 1), dtype=np.int32))
         while queue:
-            rank = heappop(queue)
-            found = places.pop(rank)
+            now = heappop(queue)
+            found = places.pop(now)
             at, keys = found[0] if len(found) == 1 else map(np.concatenate, zip(*found))
-            at = np.unique(at[(ids[at] << SHIFT | ids[after[at]]) == keys])
+            at = at[pairs(at) == keys]
             if not len(at):
                 continue
+            at.sort()
+            at = at[np.append(True, at[1:] != at[:-1])]
             meets = np.flatnonzero(after[at[:-1]] == at[1:])
             if len(meets):
                 uneven.append(at[meets])
                 at = np.delete(at, meets + 1)
                 at = at[np.append(after[at[:-1]] != at[1:], True)]
             gone = after[at]
-            ids[at], ids[gone], after[at] = rank, -2, after[gone]
+            ids[at], ids[gone], after[at] = now, -2, after[gone]
             before[after[at]] = at
-            near = np.concatenate([before[at], at])
-            ranks = enter(near)
-            lower = (ranks >= 0) & (ranks < rank)
-            if lower.any():
-                uneven.append(near[lower])
+            lower = enter(np.concatenate([before[at], at]))
+            if len(lower):
+                uneven.append(lower)
 
         live = np.concatenate([[0], np.cumsum(ids >= 0)])[bounds] * 4
         told = ids[ids >= 0].astype("<u4").tobytes()
@@ -232,9 +237,12 @@ def _read(path: str) -> bytes:
         return f.read()
 
 
-def encode(docs: DataFrame, rank_path: str) -> DataFrame:
+def encode(docs: DataFrame, rank_path: str, decoded: bool = False) -> DataFrame:
     """Encode every whole text: (doc_id, ids), one row per input row.
 
+    With ``decoded``, a third column holds the bytes that ``decode`` makes of the ids,
+    without a second pass through Python.
+
     ``rank_path`` names a file of base64 tokens and their ranks, read by the caller's
     process only. ``ids`` holds little-endian unsigned 32-bit integers. A null text
     counts as empty and gives no ids. There are no special tokens; their strings are
@@ -246,10 +254,14 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
         codec = _codec(table)
         for batch in text_slices(batches, 1):
             ids = codec.encode([t or "" for t in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
-                                             ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+            found = [batch.column(0), pa.array(ids, pa.binary())]
+            if decoded:
+                found.append(pa.array(map(codec.decode, ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays(found, names)
+
+    names = ["doc_id", "ids", "decoded"][:2 + decoded]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:

@@ -49,8 +49,8 @@ class LanguageModel:
         for (n, entry), by in counts.items():
             here = np.array([by.get(lang, 0) for lang in languages]) + 0.5
             self.known[n][entry] = np.log(here / size[n])
-        self.seen: dict[str, int] = {}
-        self.votes: list[np.ndarray] = []
+        self.seen: dict[str, int] = {}  # rows of the votes of words met so far
+        self.votes = np.zeros((1024, len(languages)))
 
     def vote(self, word: str) -> np.ndarray:
         found = self.known[0].get(word)
@@ -59,7 +59,7 @@ class LanguageModel:
         for n in range(LONGEST, 0, -1):
             parts = [self.known[n][g] for g in groups(word, n) if g in self.known[n]]
             if parts:
-                return np.mean(parts, axis=0)
+                return sum(parts[1:], parts[0]) / len(parts)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -68,13 +68,13 @@ class LanguageModel:
         if not found or not self.languages:
             return UNKNOWN, 0.0
         if len(self.seen) > MAX_KNOWN:
-            self.seen, self.votes = {}, []
-        for word in set(found):
-            if word not in self.seen:
-                self.seen[word] = len(self.votes)
-                self.votes.append(self.vote(word))
-        counts = Counter(map(self.seen.__getitem__, found))
-        total = np.fromiter(counts.values(), float, len(counts)) @ np.array([self.votes[i] for i in counts])
+            self.seen.clear()
+        for word in set(found).difference(self.seen):
+            if len(self.seen) == len(self.votes):
+                self.votes = np.concatenate([self.votes, np.zeros_like(self.votes)])
+            self.votes[len(self.seen)] = self.vote(word)
+            self.seen[word] = len(self.seen)
+        total = self.votes[np.fromiter(map(self.seen.__getitem__, found), int, len(found))].sum(axis=0)
         belief = np.exp((total - total.max()) * min(1, 100 / len(found)))
         best = int(belief.argmax())
         return self.languages[best], float(belief[best] / belief.sum())
@@ -82,22 +82,23 @@ class LanguageModel:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word and letter-group counts of the texts of one task."""
-    counts: dict[tuple[str, int], Counter] = defaultdict(Counter)
+    counts: dict[str, Counter] = defaultdict(Counter)
 
     def told() -> Iterator[pa.RecordBatch]:
-        for (lang, n), own in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(own)), pa.array([n] * len(own), pa.int32()), pa.array(list(own)),
-                 pa.array(list(own.values()), pa.int64())], ["lang", "n", "entry", "times"])
+        for lang, own in counts.items():
+            for n in range(LONGEST + 1):
+                here = Counter() if n else own
+                for word, times in own.items() if n else ():
+                    for group in groups(word, n):
+                        here[group] += times
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(here)), pa.array([n] * len(here), pa.int32()), pa.array(list(here)),
+                     pa.array(list(here.values()), pa.int64())], ["lang", "n", "entry", "times"])
         counts.clear()
 
     for batch in slices(batches):
         for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for word, times in Counter(words(text)).items():
-                counts[lang, 0][word] += times
-                for n in range(1, LONGEST + 1):
-                    for group in groups(word, n):
-                        counts[lang, n][group] += times
+            counts[lang].update(words(text))
         if sum(map(len, counts.values())) > MAX_KNOWN:
             yield from told()
     yield from told()

@@ -66,8 +66,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document as digests, with those of the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode(read_table(spark, folder, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode(read_table(spark, folder, "documents"), ranks, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

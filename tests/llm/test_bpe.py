@@ -46,4 +46,5 @@ def test_tables(spark):
     out = decode(encode(docs, RANKS), RANKS).collect()
     assert sorted((str(r.doc_id), bytes(r.decoded).decode()) for r in out) == sorted(
         (str(i), t or "") for i, t in texts)
+    assert sorted(encode(docs, RANKS, decoded=True).collect(), key=str) == sorted(out, key=str)
     assert decode(encode(docs.limit(0), RANKS), RANKS).count() == 0
