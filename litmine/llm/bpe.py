@@ -194,25 +194,25 @@ class BytePairCodec:
         for known in (self.pieces, self.pair_ranks):
             if len(known) > MAX_KNOWN:
                 known.clear()
-        heads, tails = [], []
-        for text in texts:
-            if UNEVEN.search(text):
-                heads.append(self.split(text))
-                tails.append(())
-            else:
-                head, *tail = text.split(" ")
-                heads.append(self.split(head))
-                tails.append(tail)
-        used = set().union(*tails)
+        # the texts are split twice, so that their words never stand in memory together
+        even = [not UNEVEN.search(text) for text in texts]
+        used: set[str] = set()
+        for text, by_word in zip(texts, even):
+            if by_word:
+                used.update(text.split(" ")[1:])
+        heads = [self.split(text.partition(" ")[0] if by_word else text) for text, by_word in zip(texts, even)]
         self.words = recent(self.words, used)
         new = list(used.difference(self.words))
-        parts = [self.split(" " + w) for w in new]
-        self._learn(p for found in (heads, parts) for one in found for p in one)
-        ids = self.pieces.__getitem__
-        for word, part in zip(new, parts):
-            self.words[word] = b"".join(map(ids, part))
-        return [b"".join(map(ids, head)) + b"".join(map(self.words.__getitem__, tail))
-                for head, tail in zip(heads, tails)]
+        for start in range(0, len(new), 1 << 16):
+            some = new[start:start + (1 << 16)]
+            parts = [self.split(" " + w) for w in some]
+            self._learn(p for part in parts for p in part)
+            for word, part in zip(some, parts):
+                self.words[word] = b"".join(map(self.pieces.__getitem__, part))
+        self._learn(p for head in heads for p in head)
+        return [b"".join(map(self.pieces.__getitem__, head))
+                + b"".join(map(self.words.__getitem__, text.split(" ")[1:] if by_word else ()))
+                for text, head, by_word in zip(texts, heads, even)]
 
     def decode(self, ids: bytes) -> bytes:
         """Gather the bytes of all tokens at once."""
@@ -252,12 +252,14 @@ def encode(docs: DataFrame, rank_path: str, decoded: bool = False) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(table)
-        for batch in text_slices(batches, 1):
+        for batch in text_slices(batches, 1, 4 << 20):
             ids = codec.encode([t or "" for t in batch.column(1).to_pylist()])
             found = [batch.column(0), pa.array(ids, pa.binary())]
             if decoded:
                 found.append(pa.array(map(codec.decode, ids), pa.binary()))
             yield pa.RecordBatch.from_arrays(found, names)
+            del ids, found
+        pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "ids", "decoded"][:2 + decoded]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
