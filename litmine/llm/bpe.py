@@ -27,7 +27,7 @@ from litmine.llm.tables import text_slices
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Without such a place, every space starts a piece of its own or with the next word.
 UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
-MAX_KNOWN = 250_000  # words, and as many pieces, remembered in a Python process
+MAX_KNOWN = 150_000  # words, and as many pieces, remembered in a Python process
 
 SHIFT = 32  # a pair of token ids a and b has the key a << SHIFT | b
 
@@ -259,6 +259,9 @@ def encode(docs: DataFrame, rank_path: str, decoded: bool = False) -> DataFrame:
                 found.append(pa.array(map(codec.decode, ids), pa.binary()))
             yield pa.RecordBatch.from_arrays(found, names)
             del ids, found
+        # only the words stay for the process's next task
+        codec.pieces.clear()
+        codec.pair_ranks.clear()
         pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "ids", "decoded"][:2 + decoded]
