@@ -13,17 +13,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from litmine.llm.bpe import MAX_KNOWN, UNEVEN, recent
+from litmine.llm.bpe import UNEVEN
 from litmine.llm.tables import slices, text_slices
 
 SAMPLE_DOCUMENTS = 2000  # about so many documents train the dictionary
@@ -33,8 +33,9 @@ BLOCK_BYTES = 4 << 20
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>, "
                 "frame_ends array<long>, dictionary_sha256 string, id_bytes int, frames binary")
 
-# between a letter and a full stop or comma that ends the word
-END_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,]\Z)")
+SPACE = "\u0120"  # how byte-level vocabularies write a space
+MAX_WORDS = 400_000  # remembered in a Python process, about 80 MB
+WORDS_A_CALL = 32  # a call for each word would cost more than encoding it
 
 _tokenizers: dict[int, WordwiseTokenizer] = {}
 
@@ -43,9 +44,8 @@ class WordwiseTokenizer:
     """The tokenizers library with a memory for words.
 
     A byte-level tokenizer without normalizer encodes what follows a single space on
-    its own, and so it does letters and the signs after them. Each distinct run of
-    letters goes through the library once. Any other tokenizer, and texts with runs of
-    white space, go through it whole.
+    its own, so each distinct word of some texts goes through the library once. Any
+    other tokenizer, and texts with runs of white space, go through it whole.
     """
 
     def __init__(self, definition: str):
@@ -61,25 +61,44 @@ class WordwiseTokenizer:
                         and not pre.get("add_prefix_space") and added == "".join(added.split()))
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # tokens that start with a space
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes()
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each follow a space: many in one text, cut where a token starts with a space."""
+        told = b"".join(self._encode([" " + " ".join(words[i:i + WORDS_A_CALL])
+                                      for i in range(0, len(words), WORDS_A_CALL)]))
+        starts = np.flatnonzero(self.opens[np.frombuffer(told, self.dtype)]) * self.dtype.itemsize
+        if len(starts) != len(words):
+            return self._encode([" " + w for w in words])
+        return [told[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(told)])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.runs) > MAX_KNOWN:
-            self.runs.clear()
-        tails = [t.split(" ")[1:] if self.by_word and not UNEVEN.search(t) else [] for t in texts]
-        heads = self._encode([t.partition(" ")[0] if tail else t for t, tail in zip(texts, tails)])
-        used = set().union(*tails)
-        self.words = recent(self.words, used)
-        new = list(used.difference(self.words))
-        parts = [END_MARK.split(" " + w, 1) for w in new]
-        runs = list({p for part in parts for p in part if p}.difference(self.runs))
-        self.runs.update(zip(runs, self._encode(runs)))
-        self.words.update(zip(new, (b"".join([self.runs[p] for p in part if p]) for part in parts)))
-        return [head + b"".join(map(self.words.__getitem__, tail)) for head, tail in zip(heads, tails)]
+        cut = [t.partition(" ") if self.by_word and not UNEVEN.search(t) else (t, "", "") for t in texts]
+        heads = self._encode([head for head, _, _ in cut])
+        tails = pc.split_pattern(pa.array([tail if space else None for _, space, tail in cut], pa.string()), " ")
+        words = tails.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.words) > MAX_WORDS:
+            self.words = {w: self.words[w] for w in distinct if w in self.words}
+        new = [w for w in distinct if w not in self.words]
+        self.words.update(zip(new, self._encode_words(new)))
+
+        found = [self.words[w] for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        at = words.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.cumsum(counts)
+        places = np.repeat((np.cumsum(sizes) - sizes)[at] - ends + counts, counts)
+        places += np.arange(len(places))
+        ids = np.frombuffer(b"".join(found), self.dtype)[places]
+        bounds = np.concatenate([[0], ends])[tails.offsets.to_numpy()].tolist()
+        return [head + ids[a:b].tobytes() for head, a, b in zip(heads, bounds, bounds[1:])]
 
 
 def _tokenizer(definition: str) -> WordwiseTokenizer:
