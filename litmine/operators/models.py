@@ -11,12 +11,15 @@ whole sequence as context. Recognizer: ``find(words: list[str])`` returning
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_WEIGHTS = 2_000_000  # rows of a weight table that travels with the tasks
+START, END = "-START-", "-END-"  # the places outside a text
 TAGGED = "paper_id long, field string, pos int, lemma string, tag string"
 MENTIONS = "paper_id long, start int, mention string, label string"
 
@@ -53,3 +56,56 @@ def extract_with_model(docs: DataFrame, load_recognizer: Callable) -> DataFrame:
             yield pd.DataFrame(out, columns=["paper_id", "start", "mention", "label"])
 
     return docs.select("paper_id", "doc").mapInPandas(run, MENTIONS)
+
+
+def read_weights(table: DataFrame) -> dict[str, dict[str, int]]:
+    """Weights of a linear model from its rows (feature, label, weight), by feature."""
+    rows = table.limit(MAX_WEIGHTS + 1).collect()
+    if len(rows) > MAX_WEIGHTS:
+        raise ValueError(f"a model of more than {MAX_WEIGHTS} weights is too large to send to tasks")
+    weights: dict[str, dict[str, int]] = defaultdict(dict)
+    for feature, label, weight in rows:
+        weights[feature][label] = weight
+    return dict(weights)
+
+
+def linear_labels(weights: dict[str, dict[str, int]], kind: str) -> Callable:
+    """Labeller of word sequences that looks at the words around and the labels before.
+
+    Labels are chosen from left to right: the greatest sum of weights, then the first in
+    code-point order. ``kind`` is what the model calls a label ("tag" or "label").
+    """
+    labels = sorted({label for found in weights.values() for label in found})
+
+    def run(words: list[str]) -> list[str]:
+        out = [START, START]
+        around = [START, *words, END]
+        for before, word, after in zip(around, words, around[2:]):
+            scores = dict.fromkeys(labels, 0)
+            for feature in ("bias", "digits" if word.isdigit() else "", f"word={word}", f"suffix={word[-3:]}",
+                            f"prev_word={before}", f"next_word={after}", f"prev_{kind}={out[-1]}",
+                            f"prev_{kind}s={out[-2]} {out[-1]}"):
+                for label, weight in weights.get(feature, {}).items():
+                    scores[label] += weight
+            out.append(max(labels, key=scores.__getitem__))
+        return out[2:]
+
+    return run
+
+
+def mentions_of(label_words: Callable) -> Callable:
+    """Recognizer from a labeller: B-X opens a mention of X, I-X goes on with it (or opens one)."""
+
+    def run(words: list[str]) -> list[tuple[int, int, str]]:
+        found: list[list] = []
+        open_kind = None
+        for i, label in enumerate(label_words(words), 1):
+            part, _, kind = label.partition("-")
+            if kind and part == "I" and kind == open_kind:
+                found[-1][1] += 1
+            elif kind:
+                found.append([i, 1, kind])
+            open_kind = kind or None
+        return [tuple(f) for f in found]
+
+    return run

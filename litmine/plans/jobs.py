@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from litmine.functions.text import dedupe_words
 from litmine.operators import candidates as cand_ops
-from litmine.operators import corpus, entities, fuzzy, links, quality, records, reports
+from litmine.operators import (associations, corpus, entities, fuzzy, links, models, quality, records,
+                               reports)
 from litmine.plans.mining import LiteratureMining
 from litmine.session import run_folder
 from litmine.sources.exports import read_disease_lists, write_disease_lists
@@ -313,6 +314,23 @@ def disease_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.disease_year_trend(found, papers)
 
 
+def model_pos_tagging(spark: SparkSession, folder: str) -> DataFrame:
+    """Part-of-speech tag of every lower-cased token, by a trained model that sees its neighbours."""
+    t = Tables(spark, folder)
+    tokens = corpus.remove_stop_words(corpus.tokenize(_papers(t)))
+    weights = models.read_weights(t.pos_model)
+    return models.tag_with_model(tokens.withColumn("lemma", F.lower("token")),
+                                 lambda: models.linear_labels(weights, "tag"))
+
+
+def model_entity_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Disease and chemical mentions that a trained model finds in every paper's assembled text."""
+    t = Tables(spark, folder)
+    weights = models.read_weights(t.entity_model)
+    return models.extract_with_model(corpus.assemble_documents(_papers(t), t.word_lexicon),
+                                     lambda: models.mentions_of(models.linear_labels(weights, "label")))
+
+
 # ------------------------------------------------------ mining pipeline
 
 def _all_genes(spark: SparkSession, folder: str) -> LiteratureMining:
@@ -413,6 +431,58 @@ def overall_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overall_summary(_mined(spark, folder, "overall_match_summary").rates)
 
 
+# ---------------------------------------- associations of all literature
+
+def _disease_mentions(t: Tables) -> DataFrame:
+    return entities.filter_entities(_all_entities(t), ("DISEASE",))
+
+
+def _literature(t: Tables, job: str) -> tuple[DataFrame, DataFrame]:
+    """Every gene's papers and the diseases they mention, each written once."""
+    mentions = associations.disease_papers(_disease_mentions(t), t.stop_terms)
+    return (_written(t.spark, associations.gene_papers(t.gene_links, t.articles), job, "gene_papers"),
+            _written(t.spark, mentions, job, "disease_papers"))
+
+
+def gene_disease_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gene and disease, how far the gene's papers mention it more often than chance."""
+    return associations.enrichment(*_literature(Tables(spark, folder), "gene_disease_enrichment"))
+
+
+def link_disease_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated disease concept with the closest name for every disease mentioned in the corpus."""
+    t = Tables(spark, folder)
+    return associations.link_concepts(_disease_mentions(t), t.curated_associations)
+
+
+def association_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Gene-disease associations by concept, from literature and curated table; written."""
+    t = Tables(spark, folder)
+    papers, mentions = _literature(t, "association_catalogue")
+    concepts = associations.link_concepts(mentions.select(F.col("disease").alias("mention")),
+                                          t.curated_associations)
+    return _written(spark, associations.catalogue(papers, mentions, concepts, t.curated_associations),
+                    "association_catalogue", "catalogue")
+
+
+def association_changes(spark: SparkSession, folder: str,
+                        since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Confirmed associations gained and lost by what arrived from ``since`` on."""
+    old, moment = Tables(spark, folder), F.lit(since).cast("timestamp_ntz")
+    old.gene_links = old.gene_links.where(F.col("fetched_at") < moment)
+    old.articles = old.articles.where(F.col("revised_at") < moment)
+    releases = [_written(spark, LiteratureMining(t).confirmed, "association_changes", name)
+                for name, t in (("old", old), ("new", Tables(spark, folder)))]
+    return associations.changes(*releases)
+
+
+def curation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, associations the literature showed before curators, and how many they added later."""
+    t = Tables(spark, folder)
+    return associations.backtest(*_literature(t, "curation_backtest"),
+                                 records.newest_articles(t.articles, ("pub_year",)), t.curated_associations)
+
+
 # --------------------------------------------------------------- quality
 
 def validate_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,18 @@ WORD_LEXICON = T.StructType([
     T.StructField("tag", STR),
 ])
 
+POS_MODEL = T.StructType([
+    T.StructField("feature", STR),
+    T.StructField("tag", STR),
+    T.StructField("weight", INT),
+])
+
+ENTITY_MODEL = T.StructType([
+    T.StructField("feature", STR),
+    T.StructField("label", STR),
+    T.StructField("weight", INT),
+])
+
 RAW_TABLES = {
     "gene_records": GENE_RECORDS,
     "gene_links": GENE_LINKS,
@@ -87,6 +99,8 @@ RAW_TABLES = {
     "stop_terms": STOP_TERMS,
     "entity_lexicon": ENTITY_LEXICON,
     "word_lexicon": WORD_LEXICON,
+    "pos_model": POS_MODEL,
+    "entity_model": ENTITY_MODEL,
 }
 
 PAPERS = T.StructType([

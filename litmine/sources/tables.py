@@ -60,3 +60,11 @@ class Tables:
     @cached_property
     def word_lexicon(self) -> DataFrame:
         return self._read("word_lexicon")
+
+    @cached_property
+    def pos_model(self) -> DataFrame:
+        return self._read("pos_model")
+
+    @cached_property
+    def entity_model(self) -> DataFrame:
+        return self._read("entity_model")

@@ -35,3 +35,14 @@ def test_extract_with_model(spark):
         models.extract_with_model(docs, _pair_finder)).collect())
     assert got == [(1, 1, "lung cancer", "DISEASE"), (3, 1, "breast cancer", "DISEASE"),
                    (3, 4, "lung cancer", "DISEASE")]
+
+
+def test_linear_model_uses_words_around_and_labels_before(spark):
+    rows = [("bias", "O", 5), ("word=lung", "B-DISEASE", 9), ("word=cancer", "B-DISEASE", 7),
+            ("prev_label=B-DISEASE", "I-DISEASE", 3), ("word=cancer", "I-DISEASE", 6),
+            ("next_word=-END-", "O", 1), ("digits", "O", 4), ("suffix=nib", "B-CHEMICAL", 8)]
+    weights = models.read_weights(spark.createDataFrame(rows, "feature string, label string, weight int"))
+    find = models.mentions_of(models.linear_labels(weights, "label"))
+    assert find("lung cancer 12 imatinib cancer".split()) == [
+        (1, 2, "DISEASE"), (4, 1, "CHEMICAL"), (5, 1, "DISEASE")]
+    assert find([]) == []
