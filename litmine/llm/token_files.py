@@ -34,7 +34,7 @@ BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, n_tokens array<long>
                 "frame_ends array<long>, dictionary_sha256 string, id_bytes int, frames binary")
 
 SPACE = "\u0120"  # how byte-level vocabularies write a space
-MAX_WORDS = 400_000  # remembered in a Python process, about 80 MB
+MAX_WORDS = 150_000  # remembered in a Python process, about 30 MB
 WORDS_A_CALL = 32  # a call for each word would cost more than encoding it
 
 _tokenizers: dict[int, WordwiseTokenizer] = {}
@@ -189,7 +189,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         pack = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
-        for batch in text_slices(batches, 1):
+        for batch in text_slices(batches, 1, 4 << 20):
             found = arrays(batch.column(1).to_pylist())
             ids = batch.column(0)
             shard = np.searchsorted(cuts[:shards - 1], ids.fill_null(-2**63).to_numpy())
