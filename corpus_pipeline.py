@@ -21,6 +21,8 @@ from litmine.llm.quality import document_statistics, fit_quality, good_documents
 from litmine.llm.queries import quality_labels
 from litmine.llm.tables import bounded, read_table, stored
 
+NEAR_PERCENT = 80  # of their word shingles that near copies share at least
+
 
 def _without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     copies = stored(groups.where("not kept").select("doc_id"), "pipeline/copies")
@@ -41,7 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return _without_copies(docs, near_duplicates(docs))
+    return _without_copies(docs, near_duplicates(docs, NEAR_PERCENT))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

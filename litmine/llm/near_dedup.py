@@ -1,11 +1,11 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
-A document is the set of its five-word shingles. Its signature holds 50 MinHash
-values of 16 bits, cut into 10 chunks of 5. Two signatures that differ in at most
-19 values agree, by pigeonhole, in some chunk up to one value; so every chunk is
-indexed five times, each time without one of its values, and every pair within
-that distance meets under some key. Documents with a similarity of 0.85 differ
-in 7.5 values on average and in 20 or more with a probability below 0.0001.
+A document is the set of its five-word shingles. Its signature holds 48 MinHash
+values of 16 bits, cut into 12 chunks of 4. Two signatures that differ in at most
+23 values agree, by pigeonhole, in some chunk up to one value; so every chunk is
+indexed four times, each time without one of its values, and every pair within
+that distance meets under some key. Documents with a similarity of 0.8 differ in
+9.6 values on average and in 24 or more with a probability below 0.00001.
 
 Meeting documents are compared in two steps, so that a large group of copies
 never becomes all of its pairs. First each document is compared with the smallest
@@ -27,7 +27,7 @@ from litmine.llm.components import connected_components
 from litmine.llm.tables import bounded, slices, stored, whole_groups
 
 WORDS = 5
-CHUNKS, CHUNK_VALUES = 10, 5
+CHUNKS, CHUNK_VALUES = 12, 4
 VALUES = CHUNKS * CHUNK_VALUES
 MAX_DISTANCE = 2 * CHUNKS - 1
 SKETCH = 384  # further one-byte values that estimate a similarity before the full sets
