@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +21,13 @@ from litmine.llm.bpe import MAX_KNOWN
 from litmine.llm.tables import bounded, slices
 
 TRAINING_DOCUMENTS = 5000  # about so many documents of each language, at most, are learnt from
-MODEL_ENTRIES = 5000  # most frequent words, and groups of each length, kept for each language
+# Most frequent words, and groups of each length, kept for each language. With L languages a
+# model has at most 6 * L * MODEL_ENTRIES entries of 8 + 4 * L bytes: 115 MB for four.
+MODEL_ENTRIES = 200_000
 LONGEST = 5
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
+HASH_SEED = 42  # of Spark's xxhash64
 
 
 def words(text: str | None) -> list[str]:
@@ -38,28 +42,55 @@ def groups(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
+class Frequencies:
+    """Rows of logarithmic frequencies by language, found by the hashes of their entries."""
+
+    def __init__(self, keys: np.ndarray, rows: np.ndarray):
+        self.keys, self.rows = keys, rows  # keys in order
+
+    def places(self, entries: list[str]) -> np.ndarray:
+        """The row of each entry; -1 if it isn't known."""
+        wanted = np.array([xxhash.xxh64_intdigest(e.encode(), HASH_SEED) for e in entries], np.uint64).view(np.int64)
+        if not len(self.keys):
+            return np.full(len(wanted), -1)
+        at = np.searchsorted(self.keys, wanted).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, at, -1)
+
+    def __contains__(self, entry: str) -> bool:
+        return self.places([entry])[0] >= 0
+
+
 class LanguageModel:
-    """Logarithmic frequencies of words (length 0) and letter groups by language."""
-
-    def __init__(self, languages: list[str], counts: dict[tuple[int, str], dict[str, int]],
-                 totals: dict[tuple[str, int], int]):
-        self.languages = languages
-        self.known: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-        size = np.array([[totals.get((lang, n), 0) + 1 for lang in languages] for n in range(LONGEST + 1)])
-        for (n, entry), by in counts.items():
-            here = np.array([by.get(lang, 0) for lang in languages]) + 0.5
-            self.known[n][entry] = np.log(here / size[n])
+    """Logarithmic frequencies of words (length 0) and letter groups by language.
+
+    Takes a row for each entry and language: n (length), key (hash of the entry), lang,
+    times and total (of all entries of that length and language).
+    """
+
+    def __init__(self, counts: pa.Table):
+        lang = counts["lang"].combine_chunks().dictionary_encode()
+        names = lang.dictionary.to_pylist()
+        self.languages = sorted(names)
+        of = np.array([self.languages.index(x) for x in names], int)[lang.indices.to_numpy()]
+        length, key, times, total = (counts[c].to_numpy() for c in ("n", "key", "times", "total"))
+        self.known: list[Frequencies] = []
+        for n in range(LONGEST + 1):
+            here = length == n
+            keys, at = np.unique(key[here], return_inverse=True)
+            size = np.ones(len(names))
+            size[of[here]] = total[here] + 1
+            rows = np.full((len(keys), len(names)), 0.5, np.float32)
+            rows[at, of[here]] += times[here]
+            self.known.append(Frequencies(keys, np.log(rows / size).astype(np.float32)))
         self.seen: dict[str, int] = {}  # rows of the votes of words met so far
-        self.votes = np.zeros((1024, len(languages)))
+        self.votes = np.zeros((1024, len(self.languages)))
 
     def vote(self, word: str) -> np.ndarray:
-        found = self.known[0].get(word)
-        if found is not None:
-            return found
+        """What the longest known letter groups of an unseen word say."""
         for n in range(LONGEST, 0, -1):
-            parts = [self.known[n][g] for g in groups(word, n) if g in self.known[n]]
-            if parts:
-                return sum(parts[1:], parts[0]) / len(parts)
+            at = self.known[n].places(groups(word, n))
+            if (at >= 0).any():
+                return self.known[n].rows[at[at >= 0]].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -69,10 +100,11 @@ class LanguageModel:
             return UNKNOWN, 0.0
         if len(self.seen) > MAX_KNOWN:
             self.seen.clear()
-        for word in set(found).difference(self.seen):
+        new = list(set(found).difference(self.seen))
+        for word, at in zip(new, self.known[0].places(new).tolist()):
             if len(self.seen) == len(self.votes):
                 self.votes = np.concatenate([self.votes, np.zeros_like(self.votes)])
-            self.votes[len(self.seen)] = self.vote(word)
+            self.votes[len(self.seen)] = self.known[0].rows[at] if at >= 0 else self.vote(word)
             self.seen[word] = len(self.seen)
         total = self.votes[np.fromiter(map(self.seen.__getitem__, found), int, len(found))].sum(axis=0)
         belief = np.exp((total - total.max()) * min(1, 100 / len(found)))
@@ -109,7 +141,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
     Documents without a language are left out. Of each language, a sample by hashed
     doc_id of about ``TRAINING_DOCUMENTS`` is read, and the ``MODEL_ENTRIES`` most
-    frequent entries of each kind are kept, so the model's size is bounded.
+    frequent entries of each kind are kept, so the model's size is bounded. An entry kept
+    for one language has its true counts in all of them.
     """
     docs = docs.where("lang is not null").select("doc_id", "text", "lang")
     share = docs.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count(F.lit(1))).alias("_share"))
@@ -118,14 +151,11 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     counts = (sample.mapInArrow(_counted, "lang string, n int, entry string, times long")
               .groupBy("lang", "n", "entry").agg(F.sum("times").alias("times")))
     kind = Window.partitionBy("lang", "n")
-    frequent = (counts.withColumn("total", F.sum("times").over(kind))
-                .withColumn("place", F.row_number().over(kind.orderBy(F.desc("times"), "entry")))
-                .where(F.col("place") <= MODEL_ENTRIES).collect())
-    by: dict[tuple[int, str], dict[str, int]] = defaultdict(dict)
-    for r in frequent:
-        by[r.n, r.entry][r.lang] = r.times
-    return LanguageModel(sorted({r.lang for r in frequent}), dict(by),
-                         {(r.lang, r.n): r.total for r in frequent})
+    ranked = (counts.withColumn("total", F.sum("times").over(kind))
+              .withColumn("place", F.row_number().over(kind.orderBy(F.desc("times"), "entry"))))
+    best = F.min("place").over(Window.partitionBy("n", "entry"))
+    return LanguageModel(ranked.withColumn("best", best).where(F.col("best") <= MODEL_ENTRIES)
+                         .select("n", F.xxhash64("entry").alias("key"), "lang", "times", "total").toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

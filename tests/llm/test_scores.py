@@ -88,3 +88,20 @@ def test_language(tables):
     assert model.predict("zzhkwx")[0] == "xb" and "zzhkwx" not in model.known[0]
     none = language.fit_languages(docs.limit(0))
     assert {r.lang_pred for r in language.identify_languages(docs, none).collect()} == {"und"}
+
+
+def test_language_counts_of_kept_words(spark, monkeypatch):
+    # made-up words: "both" is the most frequent one of xa, but only the third of xb
+    rows = [(1, "both both both one", "xa"), (2, "two two two three three three both both four", "xb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    monkeypatch.setattr(language, "MODEL_ENTRIES", 2)
+    known = language.fit_languages(docs).known[0]
+    assert "four" not in known
+    assert np.exp(known.rows[known.places(["both"])[0]]) == pytest.approx([3.5 / 5, 2.5 / 10])
+
+
+def test_rare_words_are_kept(spark):
+    # 6,000 made-up words, each seen once
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(6000))
+    docs = spark.createDataFrame([(1, text, "xa")], "doc_id long, text string, lang string")
+    assert len(language.fit_languages(docs).known[0].keys) == 6000
