@@ -30,12 +30,22 @@ def paper_store(spark: SparkSession, store: str) -> CurrentTable:
 
 
 def upsert_articles(spark: SparkSession, articles: DataFrame, store: str) -> DataFrame:
-    """Merge article records into the paper table at ``store``; the newest revision wins."""
+    """Merge article records into the paper table at ``store``; the newest revision wins.
+
+    The names of their batches are recorded under the version they led to. No row is ever
+    skipped for that record, as a batch may arrive in parts.
+    """
     table = paper_store(spark, store)
     table.merge(paper_versions(articles))
+    articles.select("batch").distinct().write.parquet(f"{store}/batches/{table.versions()[-1]}")
     return table.read()
 
 
+def applied_batches(spark: SparkSession, store: str) -> DataFrame:
+    """Names of the batches merged, whole or in part, into the paper table at ``store``."""
+    return spark.read.schema("batch string").parquet(f"{store}/batches/*").distinct()
+
+
 def profile_rows(gene_records: DataFrame) -> DataFrame:
     return gene_records.select(
         "gene_id",

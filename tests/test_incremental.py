@@ -49,6 +49,15 @@ def test_upsert_articles_resumes_in_the_middle_of_a_batch(spark):
     assert _snapshot(stored.upsert_articles(spark, arts, store)) == _snapshot(records.paper_table(arts))
 
 
+def test_merged_batches_are_recorded(spark):
+    store, arts = _folder("papers"), _articles(spark, ROWS)
+    told = lambda: sorted(r.batch for r in stored.applied_batches(spark, store).collect())
+    stored.upsert_articles(spark, arts.where("batch = 'upd0002'"), store)
+    assert told() == ["upd0002"]
+    stored.upsert_articles(spark, arts.where("batch <> 'upd0003'"), store)
+    assert told() == ["upd0001", "upd0002"]
+
+
 def test_version_that_broke_off_is_ignored(spark):
     store, arts = _folder("papers"), _articles(spark, ROWS)
     want = _snapshot(stored.upsert_articles(spark, arts, store))
