@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmine.llm import (bpe, exact_dedup, language, mixing, near_dedup, quality, token_files, toxicity,
-                         vector_dedup)
+from litmine.llm import (bpe, exact_dedup, fill_in_middle, language, mixing, near_dedup, quality, resampling,
+                         token_files, toxicity, vector_dedup, warc)
 from litmine.llm.tables import read_table, stored
 from litmine.session import run_folder
 
@@ -91,3 +91,25 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding among those with its label."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def web_archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives; size, digest and kind of each record, as read back."""
+    path = run_folder(spark, "web_archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.read_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                               "refers_to")
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, and rebuild it from the output."""
+    outputs = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return fill_in_middle.restore(outputs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.col("text_sha256").alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, likelier the more their words resemble the benchmark's."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
