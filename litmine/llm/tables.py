@@ -24,14 +24,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and reread it.
 
     This cuts the lineage: later steps neither repeat the work nor lose it with
-    an executor.
+    an executor. Whole texts take less room with ``zstd``.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

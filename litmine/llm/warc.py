@@ -193,7 +193,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     bytes after it. Where a file's chain of records breaks, nothing after that place is
     read; a file that doesn't start with a record gives no rows.
     """
-    pieces = stored(_pieces(spark, path), "warc/pieces")
+    pieces = stored(_pieces(spark, path), "warc/pieces", "zstd")
     owners = stored(_owners(stored(_candidates(pieces), "warc/candidates")), "warc/owners")
     # Almost every piece is a record. The others are parts of one or belong to none.
     shared = owners.where("owner is null or start != owner").select("file", "owner").distinct()
