@@ -20,53 +20,45 @@ def entity_terms(entity_lexicon: DataFrame) -> DataFrame:
                     F.when(F.col("_d") == 1, "DISEASE").otherwise("CHEMICAL").alias("label")))
 
 
+def _lexicon_hits(docs: DataFrame, entity_lexicon: DataFrame) -> DataFrame:
+    """Every place where the words of a term stand: (paper_id, start, n, term, label).
+
+    Terms are indexed by their first word, so a word of a text costs one look-up, and
+    only where a term may start are the words after it compared.
+    """
+    terms = entity_terms(entity_lexicon).withColumn("_head", F.substring_index("term", " ", 1))
+    max_words = terms.agg(F.max("n_words")).first()[0] or 1
+    words = (docs.select("paper_id", F.split("doc", " ").alias("_w"))
+             .select("paper_id", "_w", F.posexplode("_w").alias("_p", "_word"))
+             .select("paper_id", (F.col("_p") + 1).alias("start"), "_word",
+                     F.slice("_w", F.col("_p") + 1, max_words).alias("_ahead")))
+    index = lookup(terms, rows_of=entity_lexicon)
+    same = F.array_join(F.slice("_ahead", 1, F.col("n_words")), " ") == F.col("term")
+    return words.join(index, (words["_word"] == index["_head"]) & same).select(
+        "paper_id", "start", F.col("n_words").alias("n"), "term", "label")
+
+
 def extract_entities(docs: DataFrame, entity_lexicon: DataFrame) -> DataFrame:
     """Leftmost-longest, non-overlapping lexicon matches in each doc.
 
-    The n-grams of every length a term can have are generated inside each
-    paper row and matched with a broadcast hash join; each paper's hits are
-    then folded in start order, taking the longest hit at a free position.
+    Hits are cut into runs that overlap one another. A run is folded in start order,
+    taking the longest hit at each free position; most runs are a single hit.
     """
-    terms = entity_terms(entity_lexicon)
-    max_words = terms.agg(F.max("n_words")).first()[0] or 0
-    if max_words == 0:
-        return docs.select("paper_id", F.lit(0).alias("start"), F.lit("").alias("mention"),
-                           F.lit("").alias("label")).where(F.lit(False))
-    # split once into a column: lambdas below index it instead of re-splitting
-    docs = docs.select("paper_id", F.split(F.col("doc"), " ").alias("_w"))
-    words = F.col("_w")
-    n_words = F.size(words)
-
-    def starts(n):
-        # every start of an n-word window; none when the doc is shorter
-        return F.when(n_words >= n, F.sequence(F.lit(1), n_words - (n - 1))) \
-            .otherwise(F.array().cast("array<int>"))
-
-    def window_of(n):
-        # one-argument lambda: transform passes an index to two-argument ones
-        return lambda i: F.struct(i.alias("start"), F.lit(n).alias("n"),
-                                  F.array_join(F.slice(words, i, n), " ").alias("g"))
-
-    grams = F.flatten(F.array(*[F.transform(starts(n), window_of(n))
-                                for n in range(1, max_words + 1)]))
-    gram_rows = (docs.select("paper_id", F.explode(grams).alias("x"))
-                 .select("paper_id", "x.start", "x.n", "x.g"))
-    hits = gram_rows.join(lookup(terms, rows_of=entity_lexicon), gram_rows["g"] == terms["term"]).select(
-        "paper_id", "start", "n", "term", "label")
-    per_paper = hits.groupBy("paper_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("start").alias("s"), (-F.col("n")).alias("neg"),
-        F.col("term").alias("m"), F.col("label").alias("l")))).alias("_h"))
-    init = F.struct(F.lit(1).alias("free"),
-                    F.array().cast("array<struct<s:int,neg:int,m:string,l:string>>").alias("out"))
+    place = Window.partitionBy("paper_id").orderBy("start", F.desc("n"))
+    before, so_far = (place.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    opens = F.col("start") >= F.coalesce(F.max(F.col("start") + F.col("n")).over(before), F.lit(0))
+    runs = (_lexicon_hits(docs, entity_lexicon).withColumn("_opens", opens.cast("int"))
+            .withColumn("_run", F.sum("_opens").over(so_far))
+            .groupBy("paper_id", "_run").agg(F.array_sort(F.collect_list(F.struct(
+                F.col("start").alias("s"), (-F.col("n")).alias("neg"), "term", "label"))).alias("_h")))
+    last = lambda out: F.element_at(out, -1)
     picked = F.aggregate(
-        "_h", init,
-        lambda acc, h: F.when(h["s"] >= acc["free"],
-                              F.struct((h["s"] - h["neg"]).alias("free"),
-                                       F.concat(acc["out"], F.array(h)).alias("out")))
-        .otherwise(acc))
-    return (per_paper.select("paper_id", F.explode(picked["out"]).alias("h"))
+        "_h", F.slice("_h", 1, 1),
+        lambda out, h: F.when(h["s"] >= last(out)["s"] - last(out)["neg"], F.concat(out, F.array(h))).otherwise(out))
+    alone = F.size("_h") == 1
+    return (runs.select("paper_id", F.explode(F.when(alone, F.col("_h")).otherwise(picked)).alias("h"))
             .select("paper_id", F.col("h.s").cast("int").alias("start"),
-                    F.col("h.m").alias("mention"), F.col("h.l").alias("label")))
+                    F.col("h.term").alias("mention"), F.col("h.label").alias("label")))
 
 
 def filter_entities(mentions: DataFrame, labels=DISEASE_LABELS,
