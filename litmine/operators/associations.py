@@ -177,3 +177,20 @@ def backtest(papers: DataFrame, mentions: DataFrame, years: DataFrame, curated_a
             .where(F.col("opened") > 0)
             .select("year", "n_open", "n_later",
                     F.when(F.col("n_open") > 0, 100 * F.col("n_later") / F.col("n_open")).alias("hit_pct")))
+
+
+# ----------------------------------------------------------------- pairs
+
+def cooccurrence(mentions: DataFrame) -> DataFrame:
+    """Pairs of diseases by the number of papers that mention both.
+
+    Takes (paper_id, mention) with repeats. Pairs are made inside each paper's row and
+    counted in its task before the shuffle. There are at most as many as pairs of lexicon
+    terms, whatever the number of papers.
+    """
+    papers = mentions.groupBy("paper_id").agg(F.array_sort(F.collect_set("mention")).alias("_all"))
+    firsts = (papers.where(F.size("_all") > 1)
+              .select("_all", F.posexplode("_all").alias("_p", "disease_a")))
+    later = F.slice("_all", F.col("_p") + 2, F.size("_all"))
+    return (firsts.select("disease_a", F.explode(later).alias("disease_b"))
+            .groupBy("disease_a", "disease_b").agg(F.count(F.lit(1)).alias("n_papers")))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from litmine.functions.text import dedupe_words
 from litmine.operators import candidates as cand_ops
-from litmine.operators import (associations, corpus, entities, fuzzy, links, models, quality, records,
-                               reports)
+from litmine.operators import (associations, corpus, entities, fuzzy, links, models, naming, neighbours,
+                               quality, ranking, records, reports)
 from litmine.plans.mining import LiteratureMining
 from litmine.session import run_folder
 from litmine.sources.exports import read_disease_lists, write_disease_lists
@@ -465,6 +465,17 @@ def association_catalogue(spark: SparkSession, folder: str) -> DataFrame:
                     "association_catalogue", "catalogue")
 
 
+def similar_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gene's ten nearest genes by the diseases that literature or curators tie to them."""
+    return neighbours.similar_genes(association_catalogue(spark, folder))
+
+
+def rank_new_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Associations of the literature by how likely curators hold them, learnt from other genes."""
+    features = ranking.association_features(association_catalogue(spark, folder))
+    return ranking.rank_associations(_written(spark, features, "rank_new_associations", "features"))
+
+
 def association_changes(spark: SparkSession, folder: str,
                         since: str = "2026-01-01 00:00:00") -> DataFrame:
     """Confirmed associations gained and lost by what arrived from ``since`` on."""
@@ -483,6 +494,29 @@ def curation_backtest(spark: SparkSession, folder: str) -> DataFrame:
                                  records.newest_articles(t.articles, ("pub_year",)), t.curated_associations)
 
 
+def disease_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of diseases mentioned in the same papers, with the number of those papers."""
+    return associations.cooccurrence(_disease_mentions(Tables(spark, folder)))
+
+
+# ---------------------------------------------------------- genes in texts
+
+def find_gene_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers that name a gene, and whether the gene's link results hold them."""
+    t = Tables(spark, folder)
+    return naming.gene_naming_papers(records.newest_articles(t.articles), t.gene_records, t.gene_links)
+
+
+def evidence_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentences of the literature that name a gene together with a disease."""
+    t = Tables(spark, folder)
+    told = _written(spark, naming.sentences(records.newest_articles(t.articles)), "evidence_sentences", "sentences")
+    named = told.join(naming.named_symbols(told, naming.gene_symbols(t.gene_records)), "unit")
+    return naming.gene_disease_sentences(
+        _written(spark, named, "evidence_sentences", "naming"), t.gene_records, t.word_lexicon,
+        t.entity_lexicon, t.stop_terms)
+
+
 # --------------------------------------------------------------- quality
 
 def validate_articles(spark: SparkSession, folder: str) -> DataFrame:
