@@ -29,6 +29,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 MAX_KNOWN = 150_000  # words, and as many pieces, remembered in a Python process
 
+STEP = 1 << 15  # new words encoded at a time
 SHIFT = 32  # a pair of token ids a and b has the key a << SHIFT | b
 
 _codecs: dict[int, BytePairCodec] = {}
@@ -191,9 +192,8 @@ class BytePairCodec:
         self.pieces.update(zip(new, self.replay([p.encode() for p in new])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.pieces, self.pair_ranks):
-            if len(known) > MAX_KNOWN:
-                known.clear()
+        if len(self.pair_ranks) > MAX_KNOWN:
+            self.pair_ranks.clear()
         # the texts are split twice, so that their words never stand in memory together
         even = [not UNEVEN.search(text) for text in texts]
         used: set[str] = set()
@@ -203,12 +203,13 @@ class BytePairCodec:
         heads = [self.split(text.partition(" ")[0] if by_word else text) for text, by_word in zip(texts, even)]
         self.words = recent(self.words, used)
         new = list(used.difference(self.words))
-        for start in range(0, len(new), 1 << 16):
-            some = new[start:start + (1 << 16)]
+        for start in range(0, len(new), STEP):
+            some = new[start:start + STEP]
             parts = [self.split(" " + w) for w in some]
             self._learn(p for part in parts for p in part)
             for word, part in zip(some, parts):
                 self.words[word] = b"".join(map(self.pieces.__getitem__, part))
+            self.pieces.clear()  # rarely needed again once the words' ids are known
         self._learn(p for head in heads for p in head)
         return [b"".join(map(self.pieces.__getitem__, head))
                 + b"".join(map(self.words.__getitem__, text.split(" ")[1:] if by_word else ()))

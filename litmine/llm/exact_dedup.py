@@ -53,8 +53,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     recipes = stored(chunk_recipes(docs), "exact_dedup")
     part = "id" if identifiers_are_unique(recipes) else "digest"
     rows = recipes.select("doc_id", "text_sha256", F.col(f"chunks.{part}").alias("recipe"))
-    groups = rows.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"),
-                                        F.count(F.lit(1)).alias("group_size"))
+    # written before the join, so that Spark can split the rows of a very common text
+    groups = stored(rows.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"),
+                                               F.count(F.lit(1)).alias("group_size")), "exact_dedup/groups")
     return rows.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -202,8 +202,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                  F.first("sketch").alias("sketch")))
     one_each = stored(same, "near_dedup/distinct")
     keys = one_each.select("id", "signature").mapInArrow(_keyed, "key long, id long")
-    hubs = (keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members"))
-            .where("members > 1"))
+    # written before the join, so that Spark can split a key that very many documents share
+    hubs = stored(keys.groupBy("key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members"))
+                  .where("members > 1"), "near_dedup/hubs")
     met = stored(keys.join(hubs, "key"), "near_dedup/met")
 
     first = met.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()

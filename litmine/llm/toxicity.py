@@ -65,15 +65,23 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = Ftrl()
-    for batch in slices(batches):
-        for found, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            model.learn(np.frombuffer(found, np.int32), label)
+    """Pass over the sample several times, each time in another order."""
+    rows = [(np.frombuffer(found, np.int32), label) for batch in batches
+            for found, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+    model, turns = Ftrl(), np.random.default_rng(1)
+    for _ in range(PASSES):
+        for i in turns.permutation(len(rows)):
+            model.learn(*rows[i])
     at = np.flatnonzero(np.abs(model.z) > L1)
     yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(model.weights(at), pa.float64())],
                                      ["feature", "weight"])
 
 
+def hash_bound(n_labels: int) -> int:
+    """64-bit hashes up to this one make a sample of about ``TRAINING_DOCUMENTS`` labels, or all of fewer."""
+    return min((TRAINING_DOCUMENTS << 64) // max(n_labels, 1), (1 << 64) - 1) - (1 << 63)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Learn the features that carry weight, and their weights.
 
@@ -82,14 +90,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nda
     sample by hashed doc_id of at most about ``TRAINING_DOCUMENTS`` labelled documents.
     """
     labels = labels.where("label is not null").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
-    n = labels.count()
-    part = min(1.0, TRAINING_DOCUMENTS / max(n, 1))
-    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * part))
+    sample = labels.where(F.xxhash64("doc_id") <= hash_bound(labels.count()))
     hashed = (docs.select(F.col("doc_id").cast("long"), "text").join(bounded(sample), "doc_id")
               .mapInArrow(_hashed, "doc_id long, features binary, label int"))
-    order = hashed.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(PASSES))))
-    learnt = (order.withColumn("place", F.xxhash64("turn", "doc_id")).repartition(1)
-              .sortWithinPartitions("turn", "place", "doc_id", "features")
+    learnt = (hashed.repartition(1).sortWithinPartitions("doc_id", "features")
               .select("features", "label").mapInArrow(_trained, "feature long, weight double").collect())
     return np.array([r.feature for r in learnt], np.int64), np.array([r.weight for r in learnt], np.float32)
 

@@ -105,3 +105,9 @@ def test_rare_words_are_kept(spark):
     text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(6000))
     docs = spark.createDataFrame([(1, text, "xa")], "doc_id long, text string, lang string")
     assert len(language.fit_languages(docs).known[0].keys) == 6000
+
+
+def test_toxicity_sample_of_any_number_of_labels():
+    for n in (0, 1, toxicity.TRAINING_DOCUMENTS, 10**6, 10**11):
+        share = (toxicity.hash_bound(n) + 2**63 + 1) / 2**64
+        assert share * n == pytest.approx(min(n, toxicity.TRAINING_DOCUMENTS), rel=1e-6)
