@@ -10,6 +10,7 @@ from litmine import schemas
 from litmine.operators import records
 from litmine.streaming import streams
 from litmine.streaming import tables as stored
+from litmine.streaming.store import covering
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -67,12 +68,23 @@ def test_version_that_broke_off_is_ignored(spark):
     assert _snapshot(stored.upsert_articles(spark, arts.limit(0), store)) == want
 
 
-def test_only_the_last_own_versions_stay(spark):
-    table = stored.paper_store(spark, _folder("papers"))
-    for row in ROWS:
+def test_merges_write_little_and_leave_few_versions(spark):
+    store, n = _folder("papers"), 13
+    rows = [(p, p % 3, f"upd{p:04}", f"paper {p}") for p in range(n)] + [(0, 9, "upd0099", "newest")]
+    written = []
+    for row in rows:
+        table = stored.paper_store(spark, store)  # a new object for each merge, as in separate calls
         table.merge(stored.paper_versions(_articles(spark, [row])))
-    assert len(table.versions()) == 2
-    assert _snapshot(table.read()) == _snapshot(records.paper_table(_articles(spark, ROWS)))
+        written.append(spark.read.parquet(f"{store}/{table.versions()[-1]}").count())
+    assert written == [1, 2, 1, 4, 1, 2, 1, 8, 1, 2, 1, 4, 1, 2]
+    assert [int(v.split("-")[0]) for v in table.versions()] == [8, 12, 13, 14]
+    assert _snapshot(table.read()) == _snapshot(records.paper_table(_articles(spark, rows)))
+
+
+def test_versions_cover_all_merges():
+    for last in range(1, 70):
+        held = [set(range(n - (n & -n) + 1, n + 1)) for n in covering(last)]
+        assert set().union(*held) == set(range(1, last + 1)) and sum(map(len, held)) == last
 
 
 def test_upsert_gene_profiles_newest_fetch_wins(spark):
