@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litmine.llm.tables import stored
+from litmine.llm.tables import bounded, stored
 
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 SHARE = 1.5  # words of the mix for each word there is
@@ -151,6 +151,7 @@ def mix_copies(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken (doc_id unique)."""
-    taken = mix_copies(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    taken = stored(mix_copies(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")),
+                   "mixing/taken")
+    return (docs.join(bounded(taken), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(*docs.columns))
