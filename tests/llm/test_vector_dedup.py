@@ -34,11 +34,11 @@ def plain_links(rows):
 
 
 @pytest.mark.parametrize("block", [vector_dedup.BLOCK, 16])
-def test_all_links(spark, monkeypatch, block):
+@pytest.mark.parametrize("size", [0, 3])
+def test_all_links(spark, monkeypatch, block, size):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
+    monkeypatch.setattr(vector_dedup, "least_work", lambda *_: (size, vector_dedup.rounds_needed(size)))
     rows = made_up_vectors()
-    if block == 16:  # blocks are cut in tasks, which don't see the patch
-        monkeypatch.setattr(vector_dedup, "_packed", _small_blocks)
     links = plain_links(rows)
     assert len(links) > 1000
     groups = plain_components(links)
@@ -50,9 +50,23 @@ def test_all_links(spark, monkeypatch, block):
         assert r.kept == (r.component_id == r.vec_id)
 
 
-def _small_blocks(batches, pack=vector_dedup._packed):
-    vector_dedup.BLOCK = 16
-    return pack(batches)
+def test_work_grows_more_slowly_than_pairs():
+    def compared(n):
+        size, rounds = vector_dedup.least_work(n, n * n / 2, 0.2)
+        return rounds * n * n / 2 * vector_dedup.shared_cell(vector_dedup.CELL * 0.2 / 2**0.5) ** size
+
+    assert vector_dedup.least_work(1000, 1000**2 / 2, 0.2) == (0, 1)
+    assert compared(10**8) / compared(10**6) < 100**1.3
+
+
+def test_cells_hold_wanted_pairs_as_often_as_calculated():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(2, 4000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.98 * x + (1 - 0.98**2) ** 0.5 * y / np.linalg.norm(y, axis=1)[:, None]
+    a, b = (vector_dedup.cells(v, 4, 5, 0.2) for v in (x, y))
+    assert (a == b).mean() == pytest.approx(vector_dedup.shared_cell(vector_dedup.CELL) ** 4, abs=0.02)
 
 
 def test_empty_table(spark):
