@@ -3,7 +3,8 @@
 Alternates two steps until nothing changes: every node hands its larger
 neighbours to its smallest one, then every node hands its smaller neighbours to
 the smallest. Long chains halve with each round, and a round moves one row per
-link.
+link. The smallest neighbours are written before links are joined with them, so that
+Spark can split the links of a node that has very many.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ def _mark(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
+def to_smallest(links: DataFrame, job: str) -> DataFrame:
     """Point every listed neighbour ``b`` of ``a``, and ``a`` itself, to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("m", "a").alias("m"))
-    return links.join(least, "a")
+    return links.join(stored(least, job), "a")
 
 
 def connected_components(edges: DataFrame, job: str = "components") -> DataFrame:
@@ -38,10 +39,10 @@ def connected_components(edges: DataFrame, job: str = "components") -> DataFrame
     while before[0]:
         both = links.union(links.select("b", "a"))
         # larger neighbours of each node go to the node's smallest neighbour
-        large = (_to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .where("a != b").distinct())
+        large = stored(to_smallest(both, job).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                       .where("a != b").distinct(), job)
         # what is left of each node's smaller neighbours goes to the smallest
-        small = _to_smallest(large)
+        small = to_smallest(large, job)
         links = stored(small.select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
             .alias("x")).select("x.*").where("a != b").distinct(), job)

@@ -2,7 +2,7 @@
 
 import random
 
-from litmine.llm.components import connected_components
+from litmine.llm.components import connected_components, to_smallest
 
 
 def plain_components(edges):
@@ -36,3 +36,20 @@ def test_components(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_links_of_a_hub_are_split(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        links = spark.range(0, 60000, 1, 8).selectExpr("if(id % 3 = 0, id, 7) as a", "id as b")
+        joined = to_smallest(links, "hub")
+        assert len(joined.collect()) == 60000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
