@@ -14,7 +14,7 @@ from litmine.functions.text import dedupe_words
 from litmine.operators import candidates as cand_ops
 from litmine.operators import (associations, corpus, entities, fuzzy, links, models, naming, neighbours,
                                quality, ranking, records, reports)
-from litmine.plans.mining import LiteratureMining
+from litmine.plans.mining import LiteratureMining, share_mentions
 from litmine.session import run_folder
 from litmine.sources.exports import read_disease_lists, write_disease_lists
 from litmine.sources.tables import Tables
@@ -482,9 +482,9 @@ def association_changes(spark: SparkSession, folder: str,
     old, moment = Tables(spark, folder), F.lit(since).cast("timestamp_ntz")
     old.gene_links = old.gene_links.where(F.col("fetched_at") < moment)
     old.articles = old.articles.where(F.col("revised_at") < moment)
-    releases = [_written(spark, LiteratureMining(t).confirmed, "association_changes", name)
-                for name, t in (("old", old), ("new", Tables(spark, folder)))]
-    return associations.changes(*releases)
+    mined = share_mentions(LiteratureMining(old), LiteratureMining(Tables(spark, folder)),
+                           run_folder(spark, "association_changes"))
+    return associations.changes(*(_written(spark, m.confirmed, "association_changes", "confirmed") for m in mined))
 
 
 def curation_backtest(spark: SparkSession, folder: str) -> DataFrame:

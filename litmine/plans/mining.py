@@ -133,3 +133,34 @@ class LiteratureMining:
         write_disease_lists(self.lists, targets, f"{folder}/lists")
         self.term_weights.write.mode("overwrite").parquet(f"{folder}/term_weights")
         self.rates.write.mode("overwrite").parquet(f"{folder}/rates")
+
+
+def share_mentions(old: LiteratureMining, new: LiteratureMining,
+                   folder: str) -> tuple[LiteratureMining, LiteratureMining]:
+    """Let two releases over the same history of articles take their mentions from one run.
+
+    The articles of ``new`` hold all those of ``old``. Each article version that either
+    release reads goes through the text stages once; most are the same in both. Selected
+    links, versions and mentions are written below ``folder``.
+    """
+    spark, releases = new.t.spark, {"old": old, "new": new}
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    versions = {}
+    for name, release in releases.items():
+        release.selected = written(release.selected, f"{name}_selected")
+        newest = release.t.articles.groupBy("pmid").agg(F.max("revised_at").alias("revised_at"))
+        read = release.selected.select(F.col("paper_id").alias("pmid")).distinct()
+        versions[name] = written(newest.join(read, "pmid", "left_semi"), f"{name}_versions")
+
+    texts = LiteratureMining(new.t, max_len=new.max_len, keep_tags=new.keep_tags)
+    wanted = new.t.articles.join(versions["old"].union(versions["new"]).distinct(), ["pmid", "revised_at"], "left_semi")
+    texts.papers = records.newest_articles(wanted.withColumn("pmid", F.struct("pmid", "revised_at")))
+    found = written(texts.mentions.select("paper_id.*", "start", "mention", "label"), "mentions")
+    for name, release in releases.items():
+        release.mentions = found.join(versions[name], ["pmid", "revised_at"]).select(
+            F.col("pmid").alias("paper_id"), "start", "mention", "label")
+    return old, new
