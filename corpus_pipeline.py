@@ -4,6 +4,10 @@ The stages score and drop poor documents, drop exact and near copies, mix the so
 to their target weights, and encode what is left. Each stage's rows are written as
 Parquet before the next one reads them, so a lost executor or a failed stage never
 repeats the stages before it.
+
+A null text counts as empty everywhere. Empty texts are scored like others, are exact
+copies of one another and near copies of nothing, add no words to a source, and have no
+tokens. Tables without documents lead to tables without rows.
 """
 
 from __future__ import annotations
