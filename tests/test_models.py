@@ -46,3 +46,13 @@ def test_linear_model_uses_words_around_and_labels_before(spark):
     assert find("lung cancer 12 imatinib cancer".split()) == [
         (1, 2, "DISEASE"), (4, 1, "CHEMICAL"), (5, 1, "DISEASE")]
     assert find([]) == []
+
+
+def test_linear_model_labels_many_texts_at_once(spark):
+    rows = [("bias", "O", 1), ("word=lung", "B", 3), ("prev_tag=B", "I", 2), ("prev_tags=B I", "I", 4),
+            ("prev_tags=-START- -START-", "B", 1), ("next_word=-END-", "O", 3), ("prev_word=lung", "I", 1)]
+    tagger = models.linear_labels(models.read_weights(spark.createDataFrame(rows, "f string, tag string, w int")), "tag")
+    texts = [[], ["lung", "a", "b", "c"], ["a"], ["a", "lung"], []]
+    want = [[], ["B", "I", "I", "O"], ["O"], ["B", "O"], []]
+    assert tagger.many(texts) == want == [tagger(words) for words in texts]
+    assert tagger.many([]) == []
