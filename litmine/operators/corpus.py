@@ -104,8 +104,29 @@ def assemble_documents(papers: DataFrame, word_lexicon: DataFrame,
         "paper_id", F.array_join(F.transform("_e", lambda e: e["w"]), " ").alias("doc"))
 
 
-def token_frequencies(lemmas: DataFrame) -> DataFrame:
-    """Per lemma: papers containing it and total occurrences."""
-    return (lemmas.groupBy("lemma")
-            .agg(F.count_distinct("paper_id").alias("n_papers"),
-                 F.count(F.lit(1)).alias("n_occurrences")))
+def _families(word_lexicon: DataFrame) -> DataFrame:
+    """(form, lemma, kin) of the lexicon's words and lemmas; kin: smaller words with the same lemma."""
+    known = word_lexicon.where(F.col("form").isNotNull()).select("form", F.coalesce("lemma", "form").alias("lemma"))
+    own = known.select(F.col("lemma").alias("form"), "lemma").distinct().join(known, "form", "left_anti")
+    words = known.unionByName(own)
+    family = words.groupBy("lemma").agg(F.sort_array(F.collect_set("form")).alias("_all"))
+    kin = F.slice("_all", F.lit(1), F.array_position("_all", F.col("form")).cast("int") - 1)
+    return words.join(family, "lemma").select("form", "lemma", F.when(F.size(kin) > 0, kin).alias("kin"))
+
+
+def lemma_counts(papers: DataFrame, word_lexicon: DataFrame) -> DataFrame:
+    """Per lemma: papers containing it and total occurrences. ``papers`` has one row a paper.
+
+    A paper counts at the first of its words that have the lemma, which its own row
+    tells. So no task holds pairs of lemmas and papers, only the counts of its lemmas.
+    """
+    text = F.concat(*[tokens(F.col(field)) for field in FIELDS])
+    kept = F.transform(F.filter(text, lambda token: ~is_stop_word(token)), F.lower)
+    lex = lookup(_families(word_lexicon))
+    words = (papers.select(F.sort_array(kept).alias("_words"))
+             .select("_words", F.posexplode("_words").alias("_p", "_word")))
+    repeated = F.coalesce(F.get("_words", F.col("_p") - 1) == F.col("_word"), F.lit(False))
+    first = F.when(repeated, 0).when(F.col("kin").isNull(), 1).when(F.arrays_overlap("_words", "kin"), 0).otherwise(1)
+    return (words.join(lex, words["_word"] == lex["form"], "left")
+            .select(F.coalesce("lemma", "_word").alias("lemma"), first.alias("_first"))
+            .groupBy("lemma").agg(F.sum("_first").alias("n_papers"), F.count(F.lit(1)).alias("n_occurrences")))
