@@ -143,13 +143,11 @@ def distinct_keywords(gene_links: DataFrame, newest_keywords: DataFrame) -> Data
             .select("gene_id", F.coalesce("_n", F.lit(0)).cast("double").alias("est_distinct")))
 
 
-def top_lemmas_by_papers(lemmas: DataFrame, k: int = 100) -> DataFrame:
+def top_lemmas_by_papers(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` lemmas found in the most papers, with their paper counts.
 
-    The count is exact: distinct (lemma, paper) pairs are combined map-side
-    and spread over the shuffle by both keys, so a lemma present in every
-    paper does not land in one task; a sketch would not hold a 1%-of-corpus
-    error bound for the most common lemmas at large scale.
+    Takes (lemma, n_papers) rows. The count is exact: a sketch would not hold a
+    1%-of-corpus error bound for the most common lemmas at large scale.
     """
-    est = lemmas.groupBy("lemma").agg(F.count_distinct("paper_id").cast("double").alias("est_papers"))
+    est = counts.select("lemma", F.col("n_papers").cast("double").alias("est_papers"))
     return est.orderBy(F.desc("est_papers"), F.asc("lemma")).limit(k)
