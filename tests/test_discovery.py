@@ -6,6 +6,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from litmine.operators import associations, naming, neighbours, ranking
@@ -97,6 +99,42 @@ def test_similar_genes(spark, monkeypatch, block):
     assert rows(got) == sorted(want, key=str)
 
 
+def test_similar_genes_with_equal_diseases(spark, monkeypatch):
+    """Of many genes with the same diseases, the first by name are the nearest, also of other genes."""
+    monkeypatch.setattr(neighbours, "BLOCK_GENES", 2)
+    held = [(f"g{i}", d) for i in range(40) for d in ("C1", "C2")] + [("h", "C1"), ("i", "C1"), ("j", "C3")]
+    got = defaultdict(list)
+    for r in sorted(neighbours.similar_genes(spark.createDataFrame(held, "gene_key string, disease_id string")).collect()):
+        got[r.gene_key].append((r.other_key, r.n_shared))
+    copies = sorted(f"g{i}" for i in range(40))
+    want = {g: [(o, 2) for o in copies if o != g][:10] for g in copies}
+    assert got == want | {"h": [("i", 1)] + [(o, 1) for o in copies[:9]], "i": [("h", 1)] + [(o, 1) for o in copies[:9]]}
+
+
+def test_search_for_near_sets_scores_few(monkeypatch):
+    """Most sets are passed over without a similarity, and the nearest are still all found."""
+    rng, scored = np.random.default_rng(5), []
+    n, chance = 3000, 0.4 / np.arange(1, 201) ** 0.7
+    held = rng.random((n, 200)) < chance
+    held[np.arange(n), rng.integers(0, 200, n)] = True
+    weights = np.round(np.log(n / held.sum(0)) * neighbours.SCALE)
+    sets, diseases = np.nonzero(held)
+    rows = pd.DataFrame({"block": np.argsort(np.argsort(held @ weights))[sets] // 1000, "name": [f"{s:04}" for s in sets],
+                         "disease_id": [f"C{d}" for d in diseases], "weight": weights[diseases]})
+    packed = pd.concat([neighbours._pack(block) for _, block in rows.groupby("block")])
+    sums = neighbours._Block.sums
+    monkeypatch.setattr(neighbours._Block, "sums", lambda b, some, v: scored.append(len(some)) or sums(b, some, v))
+    found = pd.concat([next(neighbours._search(1, iter([packed.iloc[order].assign(task=order[0])])))
+                       for order in ([0, 1, 2], [1, 0, 2], [2, 1, 0])])
+    both = (held * weights) @ held.T.astype(float)
+    similar = np.round(both / (both.diagonal()[:, None] + both.diagonal() - both), 6)
+    for name, rows in found.groupby("name"):
+        near = np.argsort(-similar[int(name)], kind="stable")[:neighbours.NEAREST]
+        assert rows["other"].astype(int).tolist() == near.tolist()
+        assert rows["similarity"].tolist() == similar[int(name), near].tolist()
+    assert found["name"].nunique() == n and sum(scored) < 0.2 * n * n
+
+
 def test_similar_genes_of_empty_catalogue(spark):
     assert neighbours.similar_genes(spark.createDataFrame([], "gene_key string, disease_id string")).count() == 0
 
